@@ -5,10 +5,14 @@
     raw feeds → landed tables → clean prices → indicators
               → point-in-time panel → screens → period returns → summaries
 
-Each property builds its DataFrame once per lake, so a query that needs
-several stages reuses one logical plan for shared inputs (Spark then reuses
-the exchanges). Nothing here triggers an action except ``stage`` when
-``materialize`` is on, which cuts lineage at the screen candidates.
+Each property builds its DataFrame once per lake. A logical plan is a tree,
+so a stage used by several later stages would be re-expanded in each of
+them; the stage tables (clean panel, preferred fundamentals, indicators,
+price states, as-of fundamentals, screen candidates) are therefore
+materialised with a reliable checkpoint in the session's checkpoint folder
+when first used. Later plans start from them, and a lost executor re-reads
+them instead of recomputing the chain. ``materialize=False`` keeps
+everything lazy (one plan per query).
 """
 
 from __future__ import annotations
@@ -37,7 +41,7 @@ class ValueLake:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, years: Sequence[int] = DEFAULT_YEARS,
-                 market: str = "ALL", materialize: bool = False):
+                 market: str = "ALL", materialize: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.years = tuple(years)
@@ -80,7 +84,7 @@ class ValueLake:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return panel.clean_prices(self.prices)
+        return self.stage(panel.clean_prices(self.prices))
 
     @cached_property
     def latest_price(self) -> DataFrame:
@@ -105,7 +109,7 @@ class ValueLake:
 
     @cached_property
     def preferred(self) -> DataFrame:
-        return statements.prefer_consolidated(self.fundamentals)
+        return self.stage(statements.prefer_consolidated(self.fundamentals))
 
     @cached_property
     def won(self) -> DataFrame:
@@ -126,7 +130,7 @@ class ValueLake:
 
     @cached_property
     def indicators(self) -> DataFrame:
-        return ratios.build_indicators(self.scored, self.dividend_yield)
+        return self.stage(ratios.build_indicators(self.scored, self.dividend_yield))
 
     # ---- point in time -------------------------------------------------
     @cached_property
@@ -155,7 +159,7 @@ class ValueLake:
 
     @cached_property
     def states(self) -> DataFrame:
-        return returns.price_states(self.clean, self.dates)
+        return self.stage(returns.price_states(self.clean, self.dates))
 
     @cached_property
     def asof_prices(self) -> DataFrame:
@@ -180,8 +184,9 @@ class ValueLake:
                   "roa", "debt_ratio", "eps_growth_rate", "f_score"]
         a = asof_join(requests, ind, ["stock_code"], "rebalance_date", "known_date", values,
                       strict=True, event_order=["rcept_no", "year"], prefix="f_")
-        return (a.filter(F.col("f_known_date").isNotNull())
-                .select("stock_code", "rebalance_date", *[F.col("f_" + v).alias(v) for v in values]))
+        return self.stage(
+            a.filter(F.col("f_known_date").isNotNull())
+            .select("stock_code", "rebalance_date", *[F.col("f_" + v).alias(v) for v in values]))
 
     @cached_property
     def pit(self) -> DataFrame:

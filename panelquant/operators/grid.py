@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelquant.functions.dates import FREQUENCIES
+from panelquant.functions.tables import literal_table
 
 FACTORS = ["per", "pbr", "roe", "roa", "debt_ratio", "eps_growth", "momentum"]
 # Raw weight candidates per factor, in enumeration order (first factor varies slowest).
@@ -52,9 +53,8 @@ def weight_presets(spark: SparkSession) -> DataFrame:
 
 
 def _frequencies_and_sizes(spark: SparkSession, sizes: list[int]) -> DataFrame:
-    freq = spark.createDataFrame([(f,) for f in FREQUENCIES], "rebalance string")
-    size = spark.createDataFrame([(s,) for s in sizes], "portfolio_size int")
-    return freq.crossJoin(size)
+    rows = [(f, s) for f in FREQUENCIES for s in sizes]
+    return literal_table(spark, rows, "rebalance string, portfolio_size int")
 
 
 def score_strategies(spark: SparkSession) -> DataFrame:
@@ -67,10 +67,8 @@ def score_strategies(spark: SparkSession) -> DataFrame:
 
 def threshold_conditions(spark: SparkSession) -> DataFrame:
     """The 100 (PER, PBR, minimum yield) conditions with their name prefix."""
-    per = spark.createDataFrame([(v,) for v in PER_MAX], "per_max int")
-    pbr = spark.createDataFrame([(v,) for v in PBR_MAX], "pbr_max double")
-    dy = spark.createDataFrame([(v,) for v in DIVIDEND_YIELD_MIN], "dividend_yield_min double")
-    g = per.crossJoin(pbr).crossJoin(dy)
+    rows = [(p, b, d) for p in PER_MAX for b in PBR_MAX for d in DIVIDEND_YIELD_MIN]
+    g = literal_table(spark, rows, "per_max int, pbr_max double, dividend_yield_min double")
     dy_txt = F.when(F.col("dividend_yield_min").isNull(), F.lit("none")).otherwise(
         F.format_string("%.1f", F.col("dividend_yield_min")))
     cond = F.concat(F.lit("per"), F.col("per_max").cast("string"), F.lit("_pbr"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelquant.functions.parse import parse_amount
+from panelquant.functions.tables import literal_table
 
 # Standard fields: (field, taxonomy ids, account names, allowed statement types).
 # Lines are matched by id first; only when no line of a field matches by id
@@ -70,8 +71,8 @@ def account_map(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         for t in types:
             id_rows += [(i, t, field) for i in ids]
             name_rows += [(n, t, field) for n in names]
-    ids = spark.createDataFrame(id_rows, "account_id string, sj_div string, field_by_id string")
-    names = spark.createDataFrame(name_rows, "account_nm string, sj_div string, field_by_name string")
+    ids = literal_table(spark, id_rows, "account_id string, sj_div string, field_by_id string")
+    names = literal_table(spark, name_rows, "account_nm string, sj_div string, field_by_name string")
     return ids, names
 
 

@@ -25,6 +25,7 @@ def _data_root() -> str:
 def spark() -> SparkSession:
     s = (SparkSession.builder.master("local[*]")
          .config("spark.sql.shuffle.partitions", "8")
+         .config("spark.driver.memory", "6g")
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.ansi.enabled", "true")
          .config("spark.sql.session.timeZone", "UTC")

@@ -132,7 +132,10 @@ def portfolio_period_returns(ranked: DataFrame, key: str, sizes: Sequence[int],
                          F.count_if(plain).alias(f"pn_{tag}")]
                 fields += [F.col(f"ps_{tag}").alias("sum_plain"), F.col(f"pn_{tag}").alias("n_plain")]
             entries.append(F.struct(*fields))
-    g = ranked.groupBy(key, "rebalance_date").agg(*aggs)
+    # a slice column of the ranking (see screen.rank_by_presets) is a function
+    # of the key; grouping by it too keeps the ranking's partitioning
+    slice_ = ["_slice"] if "_slice" in ranked.columns else []
+    g = ranked.groupBy(*slice_, key, "rebalance_date").agg(*aggs)
     e = g.select(key, "rebalance_date", F.explode(F.array(*entries)).alias("e")).select(
         key, F.col("rebalance_date").alias("period_start"), "e.*")
     e = e.join(F.broadcast(periods.select("rebalance", "period_start", "period_end")),

@@ -63,12 +63,15 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and return it.
-
-    Used before a plan fans out (for example candidates before they meet the
-    strategy grid), so that a lost executor re-reads the checkpoint instead
-    of recomputing the whole upstream chain.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the working folder and read it back.
+
+    Used for stage tables that later plans share and before a plan fans out
+    (for example candidates before they meet the strategy grid): a lost
+    executor re-reads the stored table instead of recomputing the whole
+    upstream chain, and the plans built on it start from a scan. Parquet is
+    columnar and compressed, so this is cheaper than a row checkpoint.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -171,3 +171,30 @@ def test_performance_summary_hand_computed(spark):
     # one period: no deviation, no Sharpe; the starting capital is the first peak
     assert got["one"].stddev_period_return is None and got["one"].sharpe_ratio is None
     assert got["one"].mdd == 0.0
+
+
+def test_indicator_quantiles_against_sorted_values(spark, tiny_dir):
+    import math
+
+    import panelquant.queries as q
+
+    cols = ["eps", "bps", "per", "pbr", "roe", "debt_ratio", "dividend_yield", "roa", "momentum",
+            "eps_growth_rate"]
+    rows = q.build_indicators(spark, tiny_dir).collect()
+    prof = {(r.year, r.column): r for r in q.indicator_quantile_profile(spark, tiny_dir).collect()}
+    want_keys = set()
+    for year in {r.year for r in rows}:
+        for c in cols:
+            vals = sorted(r[c] for r in rows if r.year == year and r[c] is not None)
+            if not vals:
+                continue
+            want_keys.add((year, c))
+            p = prof[(year, c)]
+            assert (p["count"], p["min"], p["max"]) == (len(vals), vals[0], vals[-1])
+            slack = max(1, 0.01 * len(vals))
+            for frac, got in ((0.25, p.p25), (0.5, p.p50), (0.75, p.p75)):
+                exact = max(0, math.ceil(frac * len(vals)) - 1)
+                ranks = [i for i, v in enumerate(vals) if v == got]
+                assert ranks, f"{year} {c} {frac}: {got} is not an input value"
+                assert min(abs(i - exact) for i in ranks) <= slack
+    assert set(prof) == want_keys

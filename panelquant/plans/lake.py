@@ -9,10 +9,10 @@ Each property builds its DataFrame once per lake. A logical plan is a tree,
 so a stage used by several later stages would be re-expanded in each of
 them; the stage tables (clean panel, preferred fundamentals, indicators,
 price states, as-of fundamentals, screen candidates) are therefore
-materialised with a reliable checkpoint in the session's checkpoint folder
-when first used. Later plans start from them, and a lost executor re-reads
-them instead of recomputing the chain. ``materialize=False`` keeps
-everything lazy (one plan per query).
+written as Parquet under the session's checkpoint folder when first used and
+read back. Later plans start from them, and a lost executor re-reads them
+instead of recomputing the chain. ``materialize=False`` keeps everything
+lazy (one plan per query).
 """
 
 from __future__ import annotations

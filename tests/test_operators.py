@@ -147,6 +147,9 @@ def test_preset_ranking_keeps_top_k_and_prunes_before_shuffle(spark):
     ranked = screen.rank_by_presets(pct, presets, max_size=100)
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+    # only the small candidate table is shuffled; the candidates x presets rows are not
+    exchanges = [ln for ln in plan.splitlines() if "Exchange" in ln and "BroadcastExchange" not in ln]
+    assert len(exchanges) == 1 and "REPARTITION_BY_NUM" in exchanges[0]
     one = ranked.filter("preset_idx = 0").orderBy("rank").collect()
     assert len(one) == 100 and [r["rank"] for r in one] == list(range(1, 101))
     scores = [r.value_score for r in one]

@@ -92,8 +92,8 @@ def _nearest(nodes: np.ndarray, x: np.ndarray, length: int) -> pa.RecordBatch:
 
 
 def _shorten(pairs: DataFrame, length: int) -> DataFrame:
-    """The best ``length`` distinct neighbours of every node."""
-    once = pairs.groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
+    """The best ``length`` distinct neighbours of every node; a block may have held a vector twice."""
+    once = pairs.where("node <> other").groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
     order = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
     return cut_lineage(once.withColumn("place", F.row_number().over(order)).where(F.col("place") <= length)
                        .drop("place"), "neighbours")
@@ -241,13 +241,11 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         dense = full.join(groups, "node").select("component").distinct()
         known = nodes.select("node", "weight", "vector").join(groups, "node")
         counted = _count_in_groups(known.join(dense, "component", "left_semi"), threshold)
-        listed = (links.join(groups.join(dense, "component", "left_anti"), "node")
-                  .join(nodes.select(F.col("node").alias("other"), F.col("weight").alias("w")), "other")
-                  .join(nodes.select("node", "weight"), "node").groupBy("node")
-                  .agg((F.sum("w") + F.first("weight") - 1).alias("links")))
-        totals = cut_lineage(nodes.select("node", F.col("weight").alias("copies")).join(
-            counted.unionAll(listed), "node", "left").select("node", F.coalesce("links", F.col("copies") - 1).alias("links")),
-            "link-counts")
+        weights = nodes.select(F.col("node").alias("other"), F.col("weight").alias("w"))
+        listed = links.join(weights, "other").groupBy("node").agg(F.sum("w").alias("listed"))
+        copies = F.col("weight") - 1
+        totals = cut_lineage(nodes.select("node", "weight").join(counted, "node", "left").join(listed, "node", "left").select(
+            "node", F.coalesce("links", F.col("listed") + copies, copies).alias("links")), "link-counts")
         if _recall(nodes, totals, threshold) >= least_recall or length >= 8 * BLOCK:
             break
         length *= 2

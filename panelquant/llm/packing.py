@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from panelquant.llm.batches import by_bytes, id_and_text, type_of
-from panelquant.llm.tokens import ChunkEncoder, load_model
+from panelquant.llm.tokens import load_model, worker_encoder
 
 BLOCK_TOKENS = 16 << 20
 
@@ -94,7 +94,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     columns = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(name, shared.value, with_ids=True)
+        encoder = worker_encoder(name, shared.value, True)
         next_id = TaskContext.get().partitionId() << 33
         owners: list[pa.Array] = []
         pieces: list[tuple[int, int, int, bytes, int]] = []

@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -27,6 +28,7 @@ from panelquant.llm.batches import by_bytes, id_and_text, type_of
 _SAFE = re.compile(r"(?<=\S) (?=\S)")
 _ODD_SPACE = re.compile(r"[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 REMEMBERED_BYTES = 8 << 20
+FREQUENT_USES = 4
 
 
 def _ends_pieces_at_spaces(config: dict) -> bool:
@@ -41,7 +43,8 @@ def _ends_pieces_at_spaces(config: dict) -> bool:
 class _Numbered(dict):
     """Numbers its keys in the order in which they are first looked up."""
 
-    def __init__(self) -> None:
+    def __init__(self, known: Iterable[tuple[str, int]] = ()) -> None:
+        super().__init__(known)
         self.new: list[str] = []
 
     def __missing__(self, key: str) -> int:
@@ -115,9 +118,25 @@ class ChunkEncoder:
         self.known = _Numbered()
         self.held = 0
         self.lengths = np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int64)
         self.starts = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _keep_frequent(self) -> None:
+        """Forget chunks that were rarely used, to bound the memory."""
+        kept = np.flatnonzero(self.uses >= FREQUENT_USES)
+        names, lengths = list(self.known), self.lengths[kept]
+        ids = self.ids
+        if self.with_ids:
+            starts = np.cumsum(lengths) - lengths
+            ids = ids[np.repeat(self.starts[kept] - starts, lengths) + np.arange(lengths.sum())]
+            self.starts = starts
+        self.known = _Numbered((names[i], n) for n, i in enumerate(kept.tolist()))
+        self.held = sum(map(len, self.known))
+        self.lengths, self.ids, self.uses = lengths, ids, np.zeros(len(kept), np.int64)
+        if self.held > REMEMBERED_BYTES // 2:
+            self._forget()
+
     def _keys(self, text: str) -> list[str]:
         """Chunks of a text; the first is marked by a space, which no other starts with."""
         if not self.cut:
@@ -148,8 +167,10 @@ class ChunkEncoder:
 
     def tokens(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token count of each text, and all ids in one array (empty without ``with_ids``)."""
-        if self.held > REMEMBERED_BYTES or not self.cut:
+        if not self.cut:
             self._forget()
+        elif self.held > REMEMBERED_BYTES:
+            self._keep_frequent()
         keys: list[str] = []
         ends = []
         for text in texts:
@@ -157,6 +178,7 @@ class ChunkEncoder:
             ends.append(len(keys))
         chunk = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
         self._learn()
+        self.uses = np.bincount(chunk, minlength=len(self.lengths)) + np.pad(self.uses, (0, len(self.lengths) - len(self.uses)))
         lengths = self.lengths[chunk]
         totals = np.concatenate([[0], np.cumsum(lengths)])
         counts = np.diff(totals[np.concatenate([[0], ends]).astype(np.int64)])
@@ -166,6 +188,12 @@ class ChunkEncoder:
         return counts, self.ids[where]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(name: str, model: bytes, with_ids: bool) -> ChunkEncoder:
+    """The encoder of this worker process; later tasks find the chunks that it knows already."""
+    return ChunkEncoder(name, model, with_ids)
+
+
 def load_model(path: str) -> tuple[str, bytes]:
     """Name and content of a tokenizer file, to be sent to the workers."""
     return Path(path).name, Path(path).read_bytes()
@@ -185,7 +213,7 @@ def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     shared = frame.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(name, shared.value, with_ids=False)
+        encoder = worker_encoder(name, shared.value, False)
         for batch in by_bytes(batches, "text"):
             counts, _ = encoder.tokens(batch.column("text").to_pylist())
             sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())

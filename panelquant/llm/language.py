@@ -31,6 +31,17 @@ def _grams(word: str, size: int) -> list[str]:
     return [marked[i:i + size] for i in range(len(marked) - size + 1)]
 
 
+class Table:
+    """One row of log frequencies per key, as a matrix that is cheap to send."""
+
+    def __init__(self, keys: list[str], rows: np.ndarray) -> None:
+        self.at, self.rows = dict(zip(keys, range(len(keys)))), rows
+
+    def get(self, key: str) -> np.ndarray | None:
+        at = self.at.get(key)
+        return None if at is None else self.rows[at]
+
+
 class Model:
     """Log frequencies per language of words and of character n-grams."""
 
@@ -47,15 +58,13 @@ class Model:
         self.words = self._logs(words)
         self.grams = [self._logs(g) for g in grams]
 
-    def _logs(self, counts: Counter) -> dict[str, np.ndarray]:
-        out: dict[str, np.ndarray] = {}
-        totals = np.zeros(len(self.languages))
-        for (key, language), n in counts.items():
-            out.setdefault(key, np.zeros(len(self.languages)))[language] += n
-            totals[language] += n
-        smooth = 0.5
-        below = np.log(totals + smooth * (len(out) + 1))
-        return {key: (np.log(n + smooth) - below).astype(np.float32) for key, n in out.items()}
+    def _logs(self, counts: Counter) -> Table:
+        keys = list(dict.fromkeys(key for key, _ in counts))
+        at = dict(zip(keys, range(len(keys))))
+        n = np.full((len(keys), len(self.languages)), 0.5)
+        for (key, language), times in counts.items():
+            n[at[key], language] += times
+        return Table(keys, (np.log(n) - np.log(n.sum(axis=0) + 0.5)).astype(np.float32))
 
     def of_word(self, word: str) -> np.ndarray:
         known = self.words.get(word)

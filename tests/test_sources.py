@@ -38,3 +38,17 @@ def test_jdbc_truncate_insert_round_trip(spark):
     assert [c.lower() for c in back.columns] == ["name", "x", "n"]
     got = sorted((tuple(r) for r in back.collect()), key=lambda t: (t[0] is None, t))
     assert got == sorted([("a", 1.5, 10), (None, None, 20)], key=lambda t: (t[0] is None, t))
+
+
+def test_partial_feed_keeps_stored_days_and_later_delivery_wins(spark, tmp_path):
+    from panelquant.sources.writers import upsert_latest
+
+    path, schema = str(tmp_path / "prices"), "stock_code string, bas_dt string, close_price int, fetched_at int, year int"
+
+    def deliver(*rows):
+        upsert_latest(spark.createDataFrame(rows, schema), path, ["stock_code", "bas_dt"], ["fetched_at"], ["year"])
+        return sorted((r["bas_dt"], r["close_price"]) for r in spark.read.parquet(path).collect())
+
+    assert deliver(("A", "0102", 10, 1, 2023), ("A", "0103", 11, 1, 2023)) == [("0102", 10), ("0103", 11)]
+    assert deliver(("A", "0104", 12, 2, 2023), ("A", "0102", 20, 2, 2023)) == [("0102", 20), ("0103", 11), ("0104", 12)]
+    assert deliver(("A", "0102", 10, 1, 2023)) == [("0102", 20), ("0103", 11), ("0104", 12)]

@@ -8,7 +8,8 @@ companies by weighted factor percentiles or threshold rules and back-tests whole
 strategy grids in one pass.
 
 Every operator is a DataFrame-to-DataFrame function built from Spark SQL
-expressions, joins, aggregates and windows; nothing runs per row in Python.
+expressions, joins, aggregates and windows; only the optional text operators
+use Python, in Arrow batches.
 """
 
 __version__ = "0.1.0"

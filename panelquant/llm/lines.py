@@ -23,39 +23,55 @@ from panelquant.llm.components import connected_components
 from panelquant.session import cut_lineage
 
 BLOCKS = 5
-#: Counters of 14 bits, four to a number, hold lines of up to this many words.
+#: Lines that share a block differ in about 8 of 64 bits where a fifth of their words differ, unrelated ones in 20.
+MOST_BITS = 16
+#: Lines of up to this many words have a SimHash.
 MOST_WORDS = 16383
-_LANES = 0x0001000100010001
 
 
 def _words_of_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id``, ``copy`` (hash of the text), ``pos``, ``line`` (hash), ``words`` of all lines with a word."""
     text = F.col(f"`{text_col}`").cast("string")
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}\n]+", " ")
-    # What is computed beside an explode runs once for every row it makes, so all of it comes before.
+    # What is computed beside an explode runs once for every row it makes, so all of it comes before. An inner
+    # explode would also be guarded by a filter on the array, which splits every text a second time.
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.xxhash64(text).alias("copy"), F.split(plain, "\n").alias("lines"))
-    lines = docs.select("id", "copy", F.posexplode("lines").alias("pos", "plain"))
+    lines = docs.select("id", "copy", F.posexplode_outer("lines").alias("pos", "plain"))
     lines = lines.select("id", "copy", "pos", F.trim("plain").alias("plain")).where("plain <> ''")
     return lines.select("id", "copy", "pos", F.xxhash64("plain").alias("line"), F.split("plain", " ").alias("words"))
 
 
-def _majority(n: Column) -> Column:
-    """SimHash from the counters ``s0`` to ``s15``: bits set in over half of the ``n`` words."""
-    # Adding the level sets the bit above a counter exactly if the counter exceeds half of n.
-    level = (F.lit(0x3FFF) - F.floor(F.least(n, F.lit(MOST_WORDS)) / 2)) * F.lit(_LANES)
-    tops = [(F.col(f"s{k}") + level).bitwiseAND(F.lit(0x4000 * _LANES)) for k in range(16)]
-    return reduce(Column.bitwiseOR, [F.shiftright(t, 14 - k) for k, t in enumerate(tops[:15])] + [F.shiftleft(tops[15], 1)])
+def _simhash(hashes: str, n: Column, lane: int) -> Column:
+    """Bits set in over half of the ``n`` 64-bit ``hashes``, for ``n`` below ``2 ** (lane - 1)``, at most 16,383.
+
+    Bits that lie ``lane`` (8 or 16) apart are counted side by side in one number.
+    """
+    ones, wide = sum(1 << i for i in range(0, 64, lane)), sum(1 << i for i in range(0, 64, 16))
+
+    def ahead(k: int) -> Column:
+        counts = F.aggregate(hashes, F.lit(0).cast("bigint"),
+                             lambda total, h: total + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(ones)))
+        # Adding the level to counters 16 bits wide sets their bit 14 exactly if they exceed half of n.
+        level = (F.lit(0x3FFF) - F.floor(n / 2)) * F.lit(wide)
+        bits = []
+        for at in range(0, 16, lane):
+            apart = F.shiftrightunsigned(counts, at).bitwiseAND(F.lit(((1 << min(lane, 15)) - 1) * wide))
+            tops = F.shiftrightunsigned((apart + level).bitwiseAND(F.lit(0x4000 * wide)), 14)
+            bits.append(F.shiftleft(tops, at + k))
+        return reduce(Column.bitwiseOR, bits)
+
+    return reduce(Column.bitwiseOR, [ahead(k) for k in range(lane)])
 
 
 def _line_prints(words: DataFrame) -> DataFrame:
-    """Every line occurrence with ``spelled`` (a character per word), ``n_words`` and ``simhash``."""
-    spelled = F.array_join(F.transform("words", lambda w: F.chr(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "")
-    each = words.withColumn("spelled", spelled).select("id", "copy", "pos", "line", "spelled", F.explode("words").alias("word"))
-    each = each.withColumn("h", F.xxhash64("word")).drop("word")
-    counters = [F.try_sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(16)]
-    summed = each.groupBy("id", "copy", "pos", "line", "spelled").agg(F.count("*").alias("n_words"), *counters)
-    return summed.select("id", "copy", "pos", "line", "spelled", "n_words",
-                         F.when(F.col("n_words") <= MOST_WORDS, _majority(F.col("n_words"))).alias("simhash"))
+    """Every line occurrence with ``n_words``, ``spelled`` (a character per word) and ``simhash``."""
+    hashed = words.select("id", "copy", "pos", "line", F.size("words").alias("n_words"),
+                          F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    n = F.col("n_words")
+    return hashed.select(
+        "id", "copy", "pos", "line", "n_words",
+        F.array_join(F.transform("hashes", lambda h: F.chr(F.pmod(h, F.lit(255)) + 1)), "").alias("spelled"),
+        F.when(n < 128, _simhash("hashes", n, 8)).when(n <= MOST_WORDS, _simhash("hashes", n, 16)).alias("simhash"))
 
 
 def _shared_blocks(prints: DataFrame) -> DataFrame:
@@ -65,16 +81,30 @@ def _shared_blocks(prints: DataFrame) -> DataFrame:
     pairs = [masks[i] | masks[(i + 1) % BLOCKS] for i in range(BLOCKS)]
     signed = [m - (1 << 64) if m >> 63 else m for m in pairs]
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("simhash").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
-    return prints.select("line", F.explode(keys).alias("block"))
+    return prints.select("line", "n_words", "simhash", F.explode(keys).alias("block"))
+
+
+def _most_edits(a: str, b: str, similarity: float) -> str:
+    """SQL for the most edits between lines of ``a`` and ``b`` words that are alike."""
+    return f"cast(floor({1 - similarity} * greatest({a}, {b}) + 1e-9) as int)"
+
+
+def _candidates(left: DataFrame, right: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``x``, ``y`` of lines that share a block and whose lengths and SimHashes allow the similarity."""
+    a, b = (frame.select("block", F.struct("line", "n_words", "simhash").alias(side))
+            for frame, side in ((left, "a"), (right, "b")))
+    most = _most_edits("a.n_words", "b.n_words", similarity)
+    return a.join(b, "block").where(
+        f"a.line <> b.line and abs(a.n_words - b.n_words) <= {most} and bit_count(a.simhash ^ b.simhash) <= {MOST_BITS}"
+    ).select(F.least("a.line", "b.line").alias("x"), F.greatest("a.line", "b.line").alias("y")).distinct()
 
 
 def _alike(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """``pairs`` of lines ``x`` and ``y`` with ``alike``: whether their edit similarity is high enough."""
+    """The ``pairs`` of lines ``x`` and ``y`` whose edit similarity is high enough."""
     a = lines.select(F.col("line").alias("x"), F.col("spelled").alias("a"))
     b = lines.select(F.col("line").alias("y"), F.col("spelled").alias("b"))
-    most = f"cast(floor({1 - similarity} * greatest(length(a), length(b)) + 1e-9) as int)"
-    return pairs.join(a, "x").join(b, "y").withColumn(
-        "alike", F.expr(f"abs(length(a) - length(b)) <= {most} and levenshtein(a, b, {most}) >= 0")).drop("a", "b")
+    most = _most_edits("length(a)", "length(b)", similarity)
+    return pairs.join(a, "x").join(b, "y").where(f"levenshtein(a, b, {most}) >= 0").select("x", "y")
 
 
 def _line_links(prints: DataFrame, least_words: int, similarity: float) -> DataFrame:
@@ -84,22 +114,18 @@ def _line_links(prints: DataFrame, least_words: int, similarity: float) -> DataF
     it are connected through it; only the others are compared with the rest.
     """
     long = prints.where((F.col("n_words") >= least_words) & F.col("simhash").isNotNull())
-    keys = _shared_blocks(long.select("line", "simhash").distinct())
-    first = cut_lineage(keys.groupBy("block").agg(F.min("line").alias("x"), F.count("*").alias("n")).where("n > 1"),
-                        "line-blocks")
-    members = cut_lineage(keys.join(first, "block"), "line-keys")
-    met = members.select("line").distinct()
-    lines = cut_lineage(long.select("line", "spelled").join(met, "line", "left_semi").dropDuplicates(["line"]),
-                        "met-lines")
-    to_first = members.where("line <> x").select("x", F.col("line").alias("y")).distinct()
-    judged = cut_lineage(_alike(to_first, lines, similarity), "first-pairs")
-    apart = members.where("n > 2").join(judged.where("not alike").select("x", F.col("y").alias("line")), ["x", "line"])
-    others = (apart.select("block", F.col("line").alias("left"))
-              .join(members.where("n > 2 and line <> x").select("block", F.col("line").alias("right")), "block")
-              .where("left <> right")
-              .select(F.least("left", "right").alias("x"), F.greatest("left", "right").alias("y")).distinct())
-    return judged.where("alike").select("x", "y").unionAll(
-        _alike(others, lines, similarity).where("alike").select("x", "y"))
+    keys = _shared_blocks(long.select("line", "n_words", "simhash").dropDuplicates(["line"]))
+    first = keys.groupBy("block").agg(F.min("line").alias("first"), F.count("*").alias("n")).where("n > 1")
+    members = cut_lineage(keys.join(cut_lineage(first, "line-blocks"), "block"), "line-keys")
+    rest = members.where("line <> first")
+    to_first = cut_lineage(_candidates(members.where("line = first"), rest, similarity), "first-pairs")
+    lines = long.select("line", "spelled").dropDuplicates(["line"])
+    linked = cut_lineage(_alike(to_first, lines, similarity), "first-links")
+    # The first line of a block has the smallest number, so it is the ``x`` of its pairs.
+    apart = rest.where("n > 2").join(linked.select(F.col("x").alias("first"), F.col("y").alias("line")),
+                                     ["first", "line"], "left_anti")
+    others = cut_lineage(_candidates(apart, rest.where("n > 2"), similarity), "other-pairs")
+    return linked.unionAll(_alike(others, lines, similarity))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 5,

@@ -17,10 +17,6 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def trimmed(c: str | Column) -> Column:
-    return F.trim(col_(c))
-
-
 def _numeric_text(c: str | Column, strip_spaces: bool = False) -> Column:
     text = F.regexp_replace(F.trim(col_(c)), ",", "")
     if strip_spaces:
@@ -48,8 +44,8 @@ def parse_whole(c: str | Column) -> Column:
 def parse_double(c: str | Column) -> Column:
     """Text number → double; null, blank, '-' and unparseable give null."""
     text = _numeric_text(c)
-    return F.when(is_blank_or_dash(c), F.lit(None).cast("double")).otherwise(
-        text.try_cast(_DECIMAL).cast("double"))
+    # The decimal check keeps out words such as NaN that a double would take.
+    return F.when(~is_blank_or_dash(c) & text.try_cast(_DECIMAL).isNotNull(), text.try_cast("double"))
 
 
 def parse_amount(c: str | Column) -> Column:

@@ -93,3 +93,8 @@ def with_period_counts(strategies: DataFrame, calendar: DataFrame) -> DataFrame:
               .groupBy("rebalance").agg(F.count(F.lit(1)).alias("periods")))
     return (strategies.join(F.broadcast(counts), "rebalance", "left")
             .withColumn("periods", F.coalesce(F.col("periods"), F.lit(0)).cast("bigint")))
+
+
+def preset_of(name: str) -> int:
+    """Weight preset of a score strategy such as ``w1093_monthly_n10``."""
+    return int(name[1:5])

@@ -111,10 +111,10 @@ def raw_inventory(quotes: DataFrame, statements: DataFrame, dividends: DataFrame
     q = part(quotes, "quotes", F.substring("bas_dt", 1, 4).try_cast("int"), F.col("mrkt_ctg"),
              F.trim("srtn_cd"))
     s = part(statements, "statements", F.col("bsns_year").try_cast("int"),
-             F.concat_ws("/", F.coalesce("fs_div", F.lit("")), F.coalesce("currency", F.lit(""))),
+             F.concat("fs_div", F.lit("/"), "currency"),
              F.trim("stock_code"))
     d = part(dividends, "dividends", F.col("bsns_year").try_cast("int"),
-             F.concat(F.coalesce("se", F.lit("")), F.lit("/"), F.coalesce("stock_knd", F.lit(""))),
+             F.concat("se", F.lit("/"), F.coalesce("stock_knd", F.lit(""))),
              F.trim("stock_code"))
     lst = part(listing, "listing", F.substring("bas_dt", 1, 4).try_cast("int"), F.col("mrkt_ctg"),
                F.regexp_replace(F.trim("srtn_cd"), "^A", ""))

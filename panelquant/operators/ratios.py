@@ -60,11 +60,6 @@ def dividend_amounts(dividends: DataFrame) -> DataFrame:
     return d.groupBy("stock_code", "year").agg(F.max(amount).alias("dividend_amount"))
 
 
-def dividend_yield_expr(amount: Column, price: Column) -> Column:
-    y = F.when(amount.isNotNull() & price.isNotNull() & (price > 0), amount / price * 100)
-    return F.when(y <= YIELD_CAP, y)
-
-
 def dividend_yield_by_year(dividends: DataFrame, latest_price: DataFrame) -> DataFrame:
     """Dividend amount and yield (2 decimals, null above 100 %) per stock and year."""
     amounts = dividend_amounts(dividends)

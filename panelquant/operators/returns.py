@@ -103,9 +103,6 @@ def stock_period_returns(states: DataFrame) -> DataFrame:
                                                         for p in ("ret", "kept")])
 
 
-RETURN_PAYLOAD = [f"{p}_{f}" for f in PERIOD_MONTHS for p in ("ret", "kept")]
-
-
 def portfolio_period_returns(ranked: DataFrame, key: str, sizes: Sequence[int], periods: DataFrame,
                              name: Callable[[], Column], with_plain: bool = False) -> DataFrame:
     """Equal-weight period return of every (key, size, frequency) strategy.

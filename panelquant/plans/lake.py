@@ -35,17 +35,19 @@ from panelquant.sources.raw import RawFeeds
 class ValueLake:
     """Derived tables over the raw feeds in ``data_dir``.
 
+    ``presets``: weight presets to rank for the score tables, all if not given;
     ``years``: rebalance years of the back-test; ``market``: ALL, KOSPI or
     KOSDAQ universe for the score screen; ``materialize``: checkpoint the
     screen candidates before they meet the strategy grid.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, years: Sequence[int] = DEFAULT_YEARS,
-                 market: str = "ALL", materialize: bool = True):
+                 market: str = "ALL", materialize: bool = True, presets: Sequence[int] | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.years = tuple(years)
         self.market = market.upper()
+        self.presets = presets
         self.materialize = materialize
         self.raw = RawFeeds(spark, data_dir)
 
@@ -223,7 +225,10 @@ class ValueLake:
         pct = self.percentiles.join(F.broadcast(self._buy_dates()), "rebalance_date", "left_semi")
         cand = pct.join(self.stock_returns, keys, "left")
         cand = self.stage(cand)
-        return screen.rank_by_presets(cand, grid.weight_presets(self.spark))
+        presets = grid.weight_presets(self.spark)
+        if self.presets is not None:
+            presets = presets.filter(F.col("preset_idx").isin(list(self.presets)))
+        return screen.rank_by_presets(cand, presets)
 
     @cached_property
     def threshold_ranked(self) -> DataFrame:
@@ -241,8 +246,8 @@ class ValueLake:
     def score_period_rows(self) -> DataFrame:
         def name():
             return F.format_string("w%04d_%s_n%d", "preset_idx", "rebalance", "portfolio_size")
-        return returns.portfolio_period_returns(self.score_ranked, "preset_idx", grid.SCORE_SIZES,
-                                                self.periods, name, with_plain=True)
+        return self.stage(returns.portfolio_period_returns(
+            self.score_ranked, "preset_idx", grid.SCORE_SIZES, self.periods, name, with_plain=True))
 
     @cached_property
     def threshold_period_rows(self) -> DataFrame:

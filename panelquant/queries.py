@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelquant.functions.parse import parse_yyyymmdd
 from panelquant.operators import analysis, landing, quality, returns
+from panelquant.operators.grid import BASELINE_PRESET, preset_of
 from panelquant.operators.ratios import INDICATOR_COLUMNS
 from panelquant.plans.lake import ValueLake
 
@@ -203,7 +205,7 @@ def survivorship_aware_universe(spark: SparkSession, data_dir: str) -> DataFrame
     from panelquant.operators.ratios import FINANCIAL_INDUSTRY_PREFIXES, MIN_F_SCORE
 
     lk = lake(spark, data_dir)
-    comp = lk.companies.withColumn("snap_date", F.to_date("bas_dt", "yyyyMMdd"))
+    comp = lk.companies.withColumn("snap_date", parse_yyyymmdd("bas_dt"))
     snaps = comp.select("snap_date").distinct()
     dates = lk.dates.select("rebalance_date")
     # latest snapshot on or before t, else the earliest snapshot
@@ -295,11 +297,12 @@ def backtest_threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake(spark, data_dir).threshold_summary
 
 
-def holdings_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdings_replay(spark: SparkSession, data_dir: str, strategy: str = DEFAULT_REPLAY_STRATEGY,
+                    date: str = DEFAULT_REPLAY_DATE) -> DataFrame:
     """One strategy's picks at one date with factor values and percentiles."""
-    lk = lake(spark, data_dir)
+    lk = lake(spark, data_dir, presets=[preset_of(strategy)])
     return analysis.holdings_replay(lk.score_portfolios(), lk.pit, lk.fund_t, lk.momentum_t,
-                                    lk.percentiles, DEFAULT_REPLAY_STRATEGY, DEFAULT_REPLAY_DATE)
+                                    lk.percentiles, strategy, date)
 
 
 def holding_cap_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,10 +324,10 @@ def frequency_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.frequency_comparison(lk.score_summary, lk.score_strategies)
 
 
-def strategy_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def strategy_curve(spark: SparkSession, data_dir: str, strategy: str = DEFAULT_CURVE_STRATEGY) -> DataFrame:
     """One score strategy's cumulative curve."""
-    return analysis.strategy_curve(lake(spark, data_dir).score_period_returns,
-                                   DEFAULT_CURVE_STRATEGY)
+    lk = lake(spark, data_dir, presets=[preset_of(strategy)])
+    return analysis.strategy_curve(lk.score_period_returns, strategy)
 
 
 def size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,11 +378,11 @@ def size_market_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.size_market_table(comp, a.score_summary, k.score_summary, a.score_strategies)
 
 
-def strategy_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def strategy_vs_baseline(spark: SparkSession, data_dir: str,
+                         strategy: str = DEFAULT_COMPARE_STRATEGY) -> DataFrame:
     """One score strategy beside the baseline preset's strategy."""
-    lk = lake(spark, data_dir)
-    return analysis.strategy_vs_baseline(lk.score_summary, lk.score_strategies,
-                                         DEFAULT_COMPARE_STRATEGY)
+    lk = lake(spark, data_dir, presets=[preset_of(strategy), BASELINE_PRESET])
+    return analysis.strategy_vs_baseline(lk.score_summary, lk.score_strategies, strategy)
 
 
 # ---- quality and audits ----------------------------------------------------

@@ -201,3 +201,12 @@ def test_indicator_quantiles_against_sorted_values(spark, tiny_dir):
                 assert ranks, f"{year} {c} {frac}: {got} is not an input value"
                 assert min(abs(i - exact) for i in ranks) <= slack
     assert set(prof) == want_keys
+
+
+def test_parse_double_keeps_all_digits(spark):
+    from panelquant.functions.parse import parse_double
+
+    texts = ["1,234.123456789", "0.00000004", "-", "", None, "NaN", "abc"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = [r["v"] for r in rows.orderBy("i").select(parse_double("t").alias("v")).collect()]
+    assert found == [1234.123456789, 0.00000004, None, None, None, None, None]

@@ -182,10 +182,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3,
                distance: int = 2) -> DataFrame:
-    """The documents without near duplicates: of each group, the row with the smallest id stays.
+    """The documents without near duplicates: of each group, one row with the smallest id stays.
 
-    Groups without any id keep all their rows.
+    Rows are told apart by a key of their own, so repeated rows, rows without an
+    id and different texts under one id are each judged by themselves. A row
+    without an id stays only if no row of its group has one.
     """
-    groups = near_duplicates(docs, id_col, text_col, width, distance)
-    dropped = groups.where(F.col("id") != F.col("component")).select(F.col("id").alias("_dropped_id")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["_dropped_id"], "left_anti")
+    key = "_row"
+    while key in docs.columns:
+        key += "_"
+    keyed = cut_lineage(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    row_id = F.col(f"`{id_col}`")
+    places = keyed.select(F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), F.col(key).alias("row"))
+                          .alias("place"), F.col(f"`{text_col}`").alias("text"))
+    groups = near_duplicates(places, "place", "text", width, distance)
+    dropped = groups.where("id.row <> component.row").select(F.col("id.row").alias(key))
+    return keyed.join(dropped, key, "left_anti").select(*[f"`{c}`" for c in docs.columns])

@@ -1,32 +1,31 @@
 """Drop lines that repeat, exactly or nearly, across a corpus.
 
-Lines are compared without case and punctuation. Every distinct line gets a
-64-bit SimHash of its words. Lines meet where two neighbouring blocks out of
-five of their SimHashes agree, which is certain when at most two bits differ
-and likely for a few more; they are linked if their edit similarity is high
-enough. Of each connected group one occurrence stays, the first by document id
-and position.
-
-Edits are counted in words: each word is spelled as one character, so that the
-built-in edit distance compares sequences of words. Everything here is a Spark
-SQL expression, join or aggregate.
+Lines are compared without case and punctuation, and edits are counted in
+words. A few edits leave some pairs of neighbouring words as they are. If all
+word pairs are put in one order, the same for every line, then two lines that
+are alike share a pair among the first of each, and about two fifths of a line's
+pairs are enough for a similarity of 0.8. Lines meet by these pairs, so none
+that are alike are missed. Long pairs come first in the order: they are rarer
+than short ones, so fewer unrelated lines meet.
+
+Lines that meet are linked if their edit similarity is high enough. Of each
+connected group one occurrence stays, the first by document id and position.
+
+For the built-in edit distance each word is spelled as one character, so that it
+compares sequences of words. Everything here is a Spark SQL expression, join or
+aggregate.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelquant.llm.components import connected_components
 from panelquant.session import cut_lineage
 
-BLOCKS = 5
-#: Lines that share a block differ in about 8 of 64 bits where a fifth of their words differ, unrelated ones in 20.
-MOST_BITS = 16
-#: Lines of up to this many words have a SimHash.
-MOST_WORDS = 16383
+#: Numbers of 64 bits that tell which words a line holds an odd number of times.
+ODD_WORDS = ("odd_0", "odd_1", "odd_2", "odd_3")
 
 
 def _words_of_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -41,61 +40,49 @@ def _words_of_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.select("id", "copy", "pos", F.xxhash64("plain").alias("line"), F.split("plain", " ").alias("words"))
 
 
-def _simhash(hashes: str, n: Column, lane: int) -> Column:
-    """Bits set in over half of the ``n`` 64-bit ``hashes``, for ``n`` below ``2 ** (lane - 1)``, at most 16,383.
+def _line_prints(words: DataFrame, similarity: float) -> DataFrame:
+    """Every line occurrence with ``n_words``, ``spelled`` (a character per word), ``ODD_WORDS`` and ``keys``.
 
-    Bits that lie ``lane`` (8 or 16) apart are counted side by side in one number.
+    An edit adds at most one word pair to those that a line does not share for
+    each of the two words beside it, so two lines of up to ``n`` words that differ
+    in ``k`` edits lack at most ``2 k`` pairs of each other. A line one word short
+    of a length that allows another edit lacks one less than that length does.
+    Below a similarity of 0.75 edits could touch every pair of a short line; there
+    single words are the keys, of which each edit takes one.
     """
-    ones, wide = sum(1 << i for i in range(0, 64, lane)), sum(1 << i for i in range(0, 64, 16))
-
-    def ahead(k: int) -> Column:
-        counts = F.aggregate(hashes, F.lit(0).cast("bigint"),
-                             lambda total, h: total + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(ones)))
-        # Adding the level to counters 16 bits wide sets their bit 14 exactly if they exceed half of n.
-        level = (F.lit(0x3FFF) - F.floor(n / 2)) * F.lit(wide)
-        bits = []
-        for at in range(0, 16, lane):
-            apart = F.shiftrightunsigned(counts, at).bitwiseAND(F.lit(((1 << min(lane, 15)) - 1) * wide))
-            tops = F.shiftrightunsigned((apart + level).bitwiseAND(F.lit(0x4000 * wide)), 14)
-            bits.append(F.shiftleft(tops, at + k))
-        return reduce(Column.bitwiseOR, bits)
-
-    return reduce(Column.bitwiseOR, [ahead(k) for k in range(lane)])
-
-
-def _line_prints(words: DataFrame) -> DataFrame:
-    """Every line occurrence with ``n_words``, ``spelled`` (a character per word) and ``simhash``."""
-    hashed = words.select("id", "copy", "pos", "line", F.size("words").alias("n_words"),
-                          F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    n = F.col("n_words")
+    # The upper bits hold the length of a word, the lower ones its hash.
+    hashed = words.select("id", "copy", "pos", "line", F.size("words").alias("n_words"), F.expr(
+        "transform(words, w -> shiftleft(least(length(w), 1000L), 52) | shiftrightunsigned(xxhash64(w), 12))").alias("h"))
+    allowed = 1 - similarity
+    if allowed <= 0.25:
+        keys = """zip_with(slice(h, 1, n_words - 1), slice(h, 2, n_words), (a, b) -> shiftleft(
+            shiftrightunsigned(a, 52) + shiftrightunsigned(b, 52), 52) | shiftrightunsigned(xxhash64(a, b), 12))"""
+        lacking = f"greatest(2 * {_edits('n_words', allowed)}, 2 * {_edits('n_words + 1', allowed)} - 1)"
+    else:
+        keys, lacking = "h", _edits("n_words", allowed)
+    odd = [F.expr(f"aggregate(h, 0L, (x, w) -> x ^ shiftleft(if((shiftright(w, 6) & 3) = {i}, 1L, 0L), cast(w & 63 as int)))")
+           .alias(name) for i, name in enumerate(ODD_WORDS)]
     return hashed.select(
-        "id", "copy", "pos", "line", "n_words",
-        F.array_join(F.transform("hashes", lambda h: F.chr(F.pmod(h, F.lit(255)) + 1)), "").alias("spelled"),
-        F.when(n < 128, _simhash("hashes", n, 8)).when(n <= MOST_WORDS, _simhash("hashes", n, 16)).alias("simhash"))
-
+        "id", "copy", "pos", "line", "n_words", *odd,
+        F.expr("array_join(transform(h, w -> chr(w % 255 + 1)), '')").alias("spelled"),
+        F.expr(f"slice(sort_array(array_distinct({keys}), false), 1, {lacking} + 1)").alias("keys"))
 
-def _shared_blocks(prints: DataFrame) -> DataFrame:
-    """``block`` keys of every distinct ``line``: each pair of neighbouring SimHash blocks."""
-    cuts = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
-    masks = [(1 << cuts[i + 1]) - (1 << cuts[i]) for i in range(BLOCKS)]
-    pairs = [masks[i] | masks[(i + 1) % BLOCKS] for i in range(BLOCKS)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in pairs]
-    keys = F.array(*[F.xxhash64(F.lit(i), F.col("simhash").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
-    return prints.select("line", "n_words", "simhash", F.explode(keys).alias("block"))
 
+def _edits(n_words: str, allowed: float) -> str:
+    """SQL for the most edits of a line of ``n_words`` if a share of ``allowed`` words may differ."""
+    return f"cast(floor({allowed!r}D * ({n_words}) + 1e-9D) as int)"
 
-def _most_edits(a: str, b: str, similarity: float) -> str:
-    """SQL for the most edits between lines of ``a`` and ``b`` words that are alike."""
-    return f"cast(floor({1 - similarity} * greatest({a}, {b}) + 1e-9) as int)"
 
+def _candidates(met: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``x``, ``y`` of the lines ``a`` and ``b`` whose lengths and words allow the similarity.
 
-def _candidates(left: DataFrame, right: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``x``, ``y`` of lines that share a block and whose lengths and SimHashes allow the similarity."""
-    a, b = (frame.select("block", F.struct("line", "n_words", "simhash").alias(side))
-            for frame, side in ((left, "a"), (right, "b")))
-    most = _most_edits("a.n_words", "b.n_words", similarity)
-    return a.join(b, "block").where(
-        f"a.line <> b.line and abs(a.n_words - b.n_words) <= {most} and bit_count(a.simhash ^ b.simhash) <= {MOST_BITS}"
+    An edit changes at most two of the bits for words of odd number, or one if it changes the length.
+    """
+    most = _edits("greatest(a.n_words, b.n_words)", 1 - similarity)
+    longer = "abs(a.n_words - b.n_words)"
+    differing = " + ".join(f"bit_count(a.{c} ^ b.{c})" for c in ODD_WORDS)
+    return met.where(
+        f"a.line <> b.line and {longer} <= {most} and {differing} <= 2 * {most} - {longer}"
     ).select(F.least("a.line", "b.line").alias("x"), F.greatest("a.line", "b.line").alias("y")).distinct()
 
 
@@ -103,28 +90,35 @@ def _alike(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` of lines ``x`` and ``y`` whose edit similarity is high enough."""
     a = lines.select(F.col("line").alias("x"), F.col("spelled").alias("a"))
     b = lines.select(F.col("line").alias("y"), F.col("spelled").alias("b"))
-    most = _most_edits("length(a)", "length(b)", similarity)
+    most = _edits("greatest(length(a), length(b))", 1 - similarity)
     return pairs.join(a, "x").join(b, "y").where(f"levenshtein(a, b, {most}) >= 0").select("x", "y")
 
 
 def _line_links(prints: DataFrame, least_words: int, similarity: float) -> DataFrame:
-    """Links between different lines that connect everything alike within a shared block.
+    """Links between different lines that connect all that are alike.
 
-    Each line of a block is compared with the block's first line. Lines alike to
-    it are connected through it; only the others are compared with the rest.
+    Each line with a key is compared with the first line that has it. Then lines
+    that share a key but are not connected by these links are compared.
     """
-    long = prints.where((F.col("n_words") >= least_words) & F.col("simhash").isNotNull())
-    keys = _shared_blocks(long.select("line", "n_words", "simhash").dropDuplicates(["line"]))
-    first = keys.groupBy("block").agg(F.min("line").alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = cut_lineage(keys.join(cut_lineage(first, "line-blocks"), "block"), "line-keys")
-    rest = members.where("line <> first")
-    to_first = cut_lineage(_candidates(members.where("line = first"), rest, similarity), "first-pairs")
-    lines = long.select("line", "spelled").dropDuplicates(["line"])
-    linked = cut_lineage(_alike(to_first, lines, similarity), "first-links")
-    # The first line of a block has the smallest number, so it is the ``x`` of its pairs.
-    apart = rest.where("n > 2").join(linked.select(F.col("x").alias("first"), F.col("y").alias("line")),
-                                     ["first", "line"], "left_anti")
-    others = cut_lineage(_candidates(apart, rest.where("n > 2"), similarity), "other-pairs")
+    long = prints.where(F.col("n_words") >= least_words).dropDuplicates(["line"])
+    keys = long.select(F.explode("keys").alias("key"), F.struct("line", "n_words", *ODD_WORDS).alias("b"))
+    same = Window.partitionBy("key")
+    members = cut_lineage(keys.withColumn("a", F.min("b").over(same)).withColumn("n", F.count("*").over(same))
+                          .where("n > 1"), "line-keys")
+    lines = prints.where(F.col("n_words") >= least_words).select("line", "spelled").dropDuplicates(["line"])
+    linked = cut_lineage(_alike(cut_lineage(_candidates(members, similarity), "first-pairs"), lines, similarity), "first-links")
+    # Only lines that are not connected yet remain to be compared. Of each key, those of the largest group are so already.
+    groups = connected_components(linked)
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    groups = groups.join(sizes, "component").withColumnRenamed("node", "line")
+    rest = members.where("n > 2 and a.line <> b.line").select("key", "b", F.col("b.line").alias("line")).join(
+        groups, "line", "left").select(
+        "key", "b", F.struct(F.coalesce("size", F.lit(1)), F.coalesce("component", "line")).alias("group"))
+    rest = cut_lineage(rest.withColumn("largest", F.max("group").over(same)).withColumn("least", F.min("group").over(same))
+                       .where("least <> largest").drop("least"), "unconnected-keys")
+    apart = rest.where("group <> largest").select("key", F.col("b").alias("a"), F.col("group").alias("other_group"))
+    met = apart.join(rest, "key").where("group <> other_group")
+    others = cut_lineage(_candidates(met, similarity), "other-pairs")
     return linked.unionAll(_alike(others, lines, similarity))
 
 
@@ -132,12 +126,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    similarity: float = 0.8) -> DataFrame:
     """Lines to drop: ``id``, ``copy`` (hash of the text) and their positions ``dropped``, from 0.
 
-    Lines of fewer than ``least_words`` or over 16,383 words repeat only where
-    all their words are equal. Lines without a word are never dropped. Rows equal
+    Lines of fewer than ``least_words`` repeat only where all their words are
+    equal. Lines without a word are never dropped. Rows equal
     in id and text count as one document. Documents that keep all lines are left
     out; so are null texts.
     """
-    prints = cut_lineage(_line_prints(_words_of_lines(docs, id_col, text_col)), "lines")
+    prints = cut_lineage(_line_prints(_words_of_lines(docs, id_col, text_col), similarity), "lines")
     groups = connected_components(_line_links(prints, least_words, similarity))
     occurrences = prints.select("id", "copy", "pos", "line").join(
         groups.select(F.col("node").alias("line"), "component"), "line", "left").select(

@@ -10,8 +10,10 @@ whole linked group without writing out the group's pairs: vectors within half
 the threshold angle of the group's centre are all linked to each other, which a
 count covers; only the others are compared, in blocks, with the group.
 
-Recall is audited against a brute-force search for a sample of vectors; while it
-is too low, the lists grow and more rounds follow.
+Recall is audited against a brute-force search for a sample of vectors, which
+grows until enough of them have links to other vectors; copies don't count. While
+recall is too low, the lists grow and more rounds follow. Where links are too rare
+to audit, or long lists still miss some, all vectors are compared in blocks.
 """
 
 from __future__ import annotations
@@ -29,7 +31,9 @@ from panelquant.session import cut_lineage
 
 PROJECTIONS = 6
 BLOCK = 128
-AUDITED = 500
+#: Vectors audited at first and at most, and how many of them must have links.
+AUDITED, MOST_AUDITED, LEAST_LINKED = 500, 8000, 100
+EXACT_BLOCK = 1024
 _PAIRS = "node bigint, other bigint, cosine double"
 
 
@@ -55,16 +59,23 @@ def distinct_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFr
                        .withColumn("node", F.monotonically_increasing_id()), "vectors")
 
 
-def _first_lists(nodes: DataFrame, dimensions: int, length: int) -> DataFrame:
-    """Pairs of vectors that are close in the order of some random projection code."""
-    planes = np.random.default_rng(3).normal(size=(PROJECTIONS, 16, dimensions))
+def _first_lists(nodes: DataFrame, count: int, dimensions: int, length: int) -> DataFrame:
+    """Pairs of vectors that are close in the order of some random projection code.
+
+    Twice the vectors need one more bit to fill blocks of the same size. Vectors at
+    a cosine of 0.9 agree in a bit with a chance of 0.86, or 2 to the power of
+    -0.22, so the number of projections grows to make up for it.
+    """
+    bits = max(16, math.ceil(math.log2(max(count, 1) / BLOCK)))
+    projections = math.ceil(PROJECTIONS * max(1, count / 50_000) ** 0.22)
+    planes = np.random.default_rng(3).normal(size=(projections, bits, dimensions))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = 1 << np.arange(15, -1, -1)
+        places = 1 << np.arange(bits - 1, -1, -1)
         for batch in batches:
             if batch.num_rows:
                 x = _rows(batch.column("vector"))
-                codes = [((x @ p.T > 0) @ bits) + (i << 16) for i, p in enumerate(planes)]
+                codes = [((x @ p.T > 0) @ places) + (i << bits) for i, p in enumerate(planes)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("node"), batch.column("vector"), pa.array(list(np.stack(codes, axis=1)))],
                     ["node", "vector", "codes"])
@@ -148,7 +159,7 @@ def _centres(members: DataFrame) -> DataFrame:
 
 
 def _count_in_groups(members: DataFrame, threshold: float) -> DataFrame:
-    """Exact links of all members of dense groups: ``node`` and ``links`` (copies counted)."""
+    """Exact links of all members of dense groups: ``node``, ``links`` (copies counted) and ``others`` (not counted)."""
     half = math.acos(threshold) / 2 - 1e-7
 
     @F.pandas_udf("boolean")
@@ -160,7 +171,7 @@ def _count_in_groups(members: DataFrame, threshold: float) -> DataFrame:
                           .drop("centre"), "dense-groups")
     sizes = members.groupBy("component").agg(
         F.sum(F.when(F.col("core"), F.col("weight")).otherwise(0)).alias("core_weight"),
-        F.count("*").alias("n"), F.count_if(~F.col("core")).alias("n_rim"))
+        F.count("*").alias("n"), F.count_if("core").alias("n_core"), F.count_if(~F.col("core")).alias("n_rim"))
     members = members.join(sizes, "component")
     # Only members away from the centre are compared, each block of them with each block of the group.
     rim = members.where("n_rim > 0")
@@ -181,11 +192,14 @@ def _count_in_groups(members: DataFrame, threshold: float) -> DataFrame:
                 nodes = np.concatenate([a.field("node").to_numpy(), b.field("node").to_numpy()[core]])
                 links = np.concatenate([linked @ b.field("weight").to_numpy(),
                                         a.field("weight").to_numpy() @ linked[:, core]])
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(links.astype(np.int64))], ["node", "links"])
+                others = np.concatenate([linked.sum(axis=1), linked[:, core].sum(axis=0)])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(links.astype(np.int64)), pa.array(others)],
+                                                 ["node", "links", "others"])
 
-    compared = pairs.mapInArrow(compare, "node bigint, links bigint")
-    central = members.where("core").select("node", F.col("core_weight").alias("links"))
-    return central.unionAll(compared).groupBy("node").agg((F.sum("links") - 1).alias("links"))
+    compared = pairs.mapInArrow(compare, "node bigint, links bigint, others bigint")
+    central = members.where("core").select("node", F.col("core_weight").alias("links"), F.col("n_core").alias("others"))
+    return central.unionAll(compared).groupBy("node").agg((F.sum("links") - 1).alias("links"),
+                                                          (F.sum("others") - 1).alias("others"))
 
 
 def _series(values: np.ndarray):
@@ -194,27 +208,68 @@ def _series(values: np.ndarray):
     return pd.Series(values)
 
 
-def _recall(nodes: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the true links found, averaged over sampled vectors that have any."""
-    sample = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "vector").collect()
-    if not sample:
-        return 1.0
-    queries = nodes.sparkSession.sparkContext.broadcast(
-        (np.array([r["node"] for r in sample]), _unit(np.array([r["vector"] for r in sample]))))
+def _true_links(nodes: DataFrame, count: int, threshold: float) -> DataFrame | None:
+    """``truth``, the number of other vectors linked to a ``node``, for sampled nodes that have any.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, x = queries.value
-        total = np.zeros(len(names), np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                total += (x @ _unit(_rows(batch.column("vector"))).T >= threshold) @ batch.column("weight").to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(total)], ["node", "truth"])
+    None if too few of the largest sample have links.
+    """
+    size = AUDITED
+    while True:
+        sample = nodes.orderBy(F.xxhash64("node")).limit(size).select("node", "vector").collect()
+        if len(sample) < LEAST_LINKED:
+            return None
+        queries = nodes.sparkSession.sparkContext.broadcast(
+            (np.array([r["node"] for r in sample]), _unit(np.array([r["vector"] for r in sample]))))
+
+        def compare(batches: Iterator[pa.RecordBatch], queries=queries) -> Iterator[pa.RecordBatch]:
+            names, x = queries.value
+            total = np.zeros(len(names), np.int64)
+            for batch in batches:
+                for start in range(0, batch.num_rows, EXACT_BLOCK):
+                    total += (x @ _unit(_rows(batch.slice(start, EXACT_BLOCK).column("vector"))).T >= threshold).sum(axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(total)], ["node", "truth"])
+
+        truth = cut_lineage(nodes.select("vector").mapInArrow(compare, "node bigint, truth bigint").groupBy("node").agg(
+            (F.sum("truth") - 1).alias("truth")).where("truth > 0"), "true-links")
+        if truth.count() >= LEAST_LINKED:
+            return truth
+        if size >= min(count, MOST_AUDITED):
+            return None
+        size *= 4
+
+
+def _recall(truth: DataFrame, totals: DataFrame) -> float:
+    """Share of the true links to other vectors that were found, averaged over the audited vectors."""
+    return truth.join(totals, "node").agg(F.avg(F.least(F.lit(1.0), F.col("others") / F.col("truth")))).first()[0]
+
+
+def _search_exactly(nodes: DataFrame, count: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Groups and link counts from comparing every block of vectors with every other."""
+    n_blocks = max(1, math.ceil(count / EXACT_BLOCK))
+    blocks = cut_lineage(nodes.groupBy(F.pmod(F.xxhash64("node"), F.lit(n_blocks)).alias("block")).agg(
+        F.collect_list(F.struct("node", "weight", "vector")).alias("a")).select("a"), "vector-blocks")
 
-    truth = nodes.select("vector", "weight").mapInArrow(count, "node bigint, truth bigint").groupBy("node").agg(
-        (F.sum("truth") - 1).alias("truth"))
-    found = truth.where("truth > 0").join(links, "node", "left").agg(
-        F.avg(F.least(F.lit(1.0), F.coalesce("links", F.lit(0)) / F.col("truth")))).first()[0]
-    return 1.0 if found is None else found
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                a, b = (batch.column(c)[i].values for c in ("a", "b"))
+                linked = _unit(_rows(a.field("vector"))) @ _unit(_rows(b.field("vector"))).T >= threshold
+                # Each vector is linked to the smallest one that links within the two blocks reach.
+                nodes, left, right = (side.field("node").to_numpy().copy() for side in (a, a, b))
+                x, y = np.nonzero(linked)
+                before = None
+                while before is None or (left != before).any():
+                    before = left.copy()
+                    np.minimum.at(right, y, left[x])
+                    np.minimum.at(left, x, right[y])
+                links = linked @ b.field("weight").to_numpy()
+                some = links > 0
+                yield pa.RecordBatch.from_arrays([pa.array(c[some]) for c in (nodes, left, links)], ["node", "root", "links"])
+
+    pairs = blocks.repartition(n_blocks).crossJoin(blocks.withColumnRenamed("a", "b"))
+    found = cut_lineage(pairs.mapInArrow(compare, "node bigint, root bigint, links bigint"), "exact-links")
+    return (connected_components(found.select("node", "root")),
+            cut_lineage(found.groupBy("node").agg((F.sum("links") - 1).alias("links")), "link-counts"))
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9,
@@ -228,9 +283,14 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     each other. An empty table gives an empty result.
     """
     nodes = distinct_vectors(vectors, id_col, vector_col)
-    some = nodes.select(F.size("vector").alias("n")).first()
-    lists = _shorten(_first_lists(nodes, some["n"] if some else 1, length), length)
-    while True:
+    count = nodes.count()
+    truth = _true_links(nodes, count, threshold)
+    if truth is None:
+        groups, totals = _search_exactly(nodes, count, threshold)
+    else:
+        dimensions = nodes.select(F.size("vector").alias("n")).first()["n"]
+        lists = _shorten(_first_lists(nodes, count, dimensions, length), length)
+    while truth is not None:
         for _ in range(rounds):
             lists = _improve(lists, nodes, length)
         near = lists.where(F.col("cosine") >= threshold)
@@ -242,11 +302,15 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         known = nodes.select("node", "weight", "vector").join(groups, "node")
         counted = _count_in_groups(known.join(dense, "component", "left_semi"), threshold)
         weights = nodes.select(F.col("node").alias("other"), F.col("weight").alias("w"))
-        listed = links.join(weights, "other").groupBy("node").agg(F.sum("w").alias("listed"))
+        listed = links.join(weights, "other").groupBy("node").agg(F.sum("w").alias("listed"), F.count("*").alias("n_listed"))
         copies = F.col("weight") - 1
         totals = cut_lineage(nodes.select("node", "weight").join(counted, "node", "left").join(listed, "node", "left").select(
-            "node", F.coalesce("links", F.col("listed") + copies, copies).alias("links")), "link-counts")
-        if _recall(nodes, totals, threshold) >= least_recall or length >= 8 * BLOCK:
+            "node", F.coalesce("links", F.col("listed") + copies, copies).alias("links"),
+            F.coalesce("others", "n_listed", F.lit(0)).alias("others")), "link-counts")
+        if _recall(truth, totals) >= least_recall:
+            break
+        if length >= 8 * BLOCK:
+            groups, totals = _search_exactly(nodes, count, threshold)
             break
         length *= 2
     placed = nodes.select("node", "vector", "first_id").join(groups, "node", "left").withColumn(

@@ -76,9 +76,14 @@ class Notice:
             while start and line[start] & 0xC0 == 0x80:
                 start -= 1
             part = line[start:stop].decode(errors="ignore")
-            for match in self.pattern.finditer(part):
-                first = start + len(part[:match.start()].encode())
-                found[first, first + len(match.group().encode())] = sum(match.fuzzy_counts)
+            # A search gives the best match of a stretch, so what stands before it is searched as well.
+            stretches = [(0, len(part))]
+            while stretches:
+                low, high = stretches.pop()
+                if match := self.pattern.search(part, low, high):
+                    first = start + len(part[:match.start()].encode())
+                    found[first, first + len(match.group().encode())] = sum(match.fuzzy_counts)
+                    stretches += [(low, match.start()), (match.end(), high)]
         return found
 
 

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelquant.llm import (decontaminate, language, language_model, licenses, lines, neighbours, packing, simhash,
-                            tokens, urls)
+from panelquant.llm import (alignment, decontaminate, language, language_model, licenses, lines, neighbours, packing,
+                            simhash, tokens, urls)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -112,3 +112,14 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document that repeat across the corpus, exactly or nearly."""
     report = lines.line_report(_table(spark, data_dir, "documents"))
     return report.select(F.col("id").alias("doc_id"), "n_lines", F.size("dropped").alias("n_dropped"), "dropped")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of two tokenizers over every document, aligned, and how well the corpus supports their links."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_tokens(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                     os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    supported = alignment.with_corpus_support(aligned.withColumn("groups", digest))
+    return supported.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                            F.col("groups").alias("groups_sha256"))

@@ -13,6 +13,7 @@ worker.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,7 +30,9 @@ from panelquant.session import cut_lineage
 
 _SAFE = re.compile(r"(?<=\S) (?=\S)")
 _SINGLE_BYTE = re.compile(r"<0x([0-9A-F]{2})>")
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_CHUNKS = 240_000
+FREQUENT_USES = 3
+SLICE_BYTES = 1 << 20
 BROADCAST_PAIRS = 1 << 19
 
 
@@ -79,6 +82,24 @@ class ChunkAligner:
         self.sizes = np.zeros((0, 4), np.int64)  # tokens of a, tokens of b, groups, whether the bytes agree
         self.pair_numbers = _Numbered()
         self.starts, self.pairs = np.zeros(1, np.int64), np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def _keep_frequent(self) -> None:
+        """Forget chunks that were rarely used, to bound the memory."""
+        kept = np.flatnonzero(self.uses >= FREQUENT_USES)
+        if len(kept) > REMEMBERED_CHUNKS // 2:
+            return self.forget()
+        names = list(self.known)
+        self.known = {names[n]: place for place, n in enumerate(kept.tolist())}
+        self.groups = [self.groups[n] for n in kept.tolist()]
+        where, lengths = self._links_of(kept)
+        self.pairs, self.starts = self.pairs[where], np.concatenate([[0], np.cumsum(lengths)])
+        self.sizes, self.uses = self.sizes[kept], np.zeros(len(kept), np.int64)
+
+    def _links_of(self, chunk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the chunks' links in ``pairs``, and the number of links of each chunk."""
+        lengths = self.starts[chunk + 1] - self.starts[chunk]
+        return np.repeat(self.starts[chunk] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum()), lengths
 
     def _learn(self, chunks: list[str]) -> None:
         """Align new chunks, all at once: their bytes are laid end to end."""
@@ -152,7 +173,7 @@ class ChunkAligner:
     def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Sizes and groups of each text, and its linked pairs: owner, pair (two columns) and number of links."""
         if len(self.known) > REMEMBERED_CHUNKS:
-            self.forget()
+            self._keep_frequent()
         known, new, chunks, ends = self.known, [], [], []
         for text in texts:
             for chunk in _SAFE.split(text) if text else ():
@@ -163,8 +184,13 @@ class ChunkAligner:
                 chunks.append(number)
             ends.append(len(chunks))
         if new:
-            self._learn(new)
+            gc.disable()  # millions of short-lived spans, no cycles
+            try:
+                self._learn(new)
+            finally:
+                gc.enable()
         chunk = np.array(chunks, np.int64)
+        self.uses = np.bincount(chunk, minlength=len(known)) + np.pad(self.uses, (0, len(known) - len(self.uses)))
         bounds = np.array([0, *ends])
         totals = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(self.sizes[chunk], axis=0)])
         sizes = np.diff(totals[bounds], axis=0)
@@ -174,8 +200,7 @@ class ChunkAligner:
                   for n, ok in enumerate(whole.tolist())]
         owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
         chunk, owner = chunk[whole[owner]], owner[whole[owner]]
-        lengths = self.starts[chunk + 1] - self.starts[chunk]
-        where = np.repeat(self.starts[chunk] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        where, lengths = self._links_of(chunk)
         links, uses = np.unique(np.repeat(owner, lengths) << 32 | self.pairs[where], return_counts=True)
         pair = np.fromiter(self.pair_numbers, np.int64, len(self.pair_numbers))[links & 0xFFFFFFFF]
         return sizes[:, :3], groups, links >> 32, np.column_stack([pair >> 32, pair & 0xFFFFFFFF]), uses
@@ -210,7 +235,7 @@ def align_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, id_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _worker_aligner(model_a.value, model_b.value)
-        for batch in by_bytes(batches, "text"):
+        for batch in by_bytes(batches, "text", SLICE_BYTES):
             sizes, groups, owner, pairs, uses = aligner.align(batch.column("text").to_pylist())
             bounds = np.searchsorted(owner, np.arange(batch.num_rows + 1))
             links = pa.StructArray.from_arrays(

@@ -61,18 +61,38 @@ def listed_snapshots(listing_raw: DataFrame) -> DataFrame:
         F.col("itms_nm").alias("corp_name"),
         cls.alias("corp_cls"))
     t = t.filter(F.col("stock_code").isNotNull() & (F.col("stock_code") != ""))
-    # repeated rows give one row; the smallest name/class is a deterministic pick
-    return (t.groupBy("bas_dt", "stock_code")
+    return one_listing(t)
+
+
+def one_listing(listings: DataFrame) -> DataFrame:
+    """One row per snapshot and stock: the smallest name and class, a deterministic pick."""
+    return (listings.groupBy("bas_dt", "stock_code")
             .agg(F.min(F.struct("corp_name", "corp_cls")).alias("v"))
             .select("bas_dt", "stock_code", "v.corp_name", "v.corp_cls"))
 
 
+def registry_rows(corp_codes: DataFrame) -> DataFrame:
+    """Trimmed registry rows of listed companies."""
+    t = _trim_all(corp_codes.select("stock_code", "corp_code", "induty_code", "modify_date"))
+    return t.filter(F.col("stock_code").isNotNull() & (F.col("stock_code") != ""))
+
+
+def latest_registry_row(registry: DataFrame) -> DataFrame:
+    """One registry row per stock code: the latest change, then the larger company code."""
+    best = F.max(F.struct("modify_date", "corp_code", "induty_code"))
+    return registry.groupBy("stock_code").agg(best.alias("b")).select(
+        "stock_code", "b.corp_code", "b.induty_code", "b.modify_date")
+
+
+def attach_registry(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
+    """Listing snapshots with each company's registry and industry code."""
+    return (snapshots.join(registry.select("stock_code", "corp_code", "induty_code"), "stock_code", "left")
+            .select("stock_code", "corp_name", "corp_cls", "corp_code", "induty_code", "bas_dt"))
+
+
 def land_companies(listing_raw: DataFrame, corp_codes: DataFrame) -> DataFrame:
     """Listed-company table: KOSPI/KOSDAQ companies with registry codes attached."""
-    snaps = listed_snapshots(listing_raw)
-    reg = corp_code_map(corp_codes).select("stock_code", "corp_code", "induty_code")
-    return (snaps.join(reg, "stock_code", "left")
-            .select("stock_code", "corp_name", "corp_cls", "corp_code", "induty_code", "bas_dt"))
+    return attach_registry(listed_snapshots(listing_raw), corp_code_map(corp_codes))
 
 
 def latest_company_attributes(companies: DataFrame) -> DataFrame:
@@ -97,6 +117,11 @@ def typed_quotes(daily_quotes: DataFrame) -> DataFrame:
         "fetched_at")
 
 
+def dated_quotes(daily_quotes: DataFrame) -> DataFrame:
+    """Typed quotes of a known day, with the year."""
+    return typed_quotes(daily_quotes).where(F.col("bas_dt").isNotNull()).withColumn("year", F.year("bas_dt"))
+
+
 PRICE_COLUMNS = ["stock_code", "bas_dt", "close_price", "open_price", "fluctuation_rate",
                  "listed_share_count", "market_cap", "year"]
 
@@ -159,10 +184,15 @@ def quarantined_statements(statement_lines: DataFrame) -> DataFrame:
 DIVIDEND_COLUMNS = ["rcept_no", "corp_code", "stock_code", "se", "stock_knd", "thstrm", "stlm_dt"]
 
 
+def dividend_rows(dividend_lines: DataFrame) -> DataFrame:
+    """Distinct trimmed dividend rows with all delivered columns and the year."""
+    t = _trim_all(dividend_lines.select(*DIVIDEND_COLUMNS, "frmtrm", "lwfr", "bsns_year")).distinct()
+    return t.withColumn("year", F.col("bsns_year").try_cast("int"))
+
+
 def land_dividends(dividend_lines: DataFrame) -> DataFrame:
-    """Distinct trimmed dividend rows keyed by company and business year."""
-    t = _trim_all(dividend_lines.select(*DIVIDEND_COLUMNS, "bsns_year")).distinct()
-    return t.select(*DIVIDEND_COLUMNS, F.col("bsns_year").try_cast("int").alias("year"))
+    """Trimmed dividend rows, one per distinct delivered row, keyed by company and business year."""
+    return dividend_rows(dividend_lines).select(*DIVIDEND_COLUMNS, "year")
 
 
 def land_fx_rates(fx_quotes: DataFrame) -> DataFrame:
@@ -180,7 +210,12 @@ def land_fx_rates(fx_quotes: DataFrame) -> DataFrame:
                          unit.alias("unit"), (rate / unit).alias("rate_to_krw"))
     t = t.filter(F.col("rate_to_krw").isNotNull() & (F.col("rate_to_krw") > 0)
                  & F.col("rate_date").isNotNull())
+    return one_rate(t)
+
+
+def one_rate(rates: DataFrame) -> DataFrame:
+    """One rate per currency and day: the smallest unit, then the smallest rate."""
     pick = F.min(F.struct("unit", "rate_to_krw"))
-    return (t.groupBy("currency", "rate_date").agg(pick.alias("v"))
+    return (rates.groupBy("currency", "rate_date").agg(pick.alias("v"))
             .select("currency", "rate_date", F.col("v.unit").cast("int").alias("unit"),
                     F.col("v.rate_to_krw").alias("rate_to_krw")))

@@ -92,6 +92,31 @@ def clean_prices(prices: DataFrame) -> DataFrame:
     return flag_split_suspects(fill_calendar_gaps(prices, cal)).select(*CLEAN_COLUMNS)
 
 
+def year_end_values(prices: DataFrame, year: int) -> DataFrame:
+    """Each stock's last known value of every filled column at the end of ``year``.
+
+    ``prices`` are the landed rows of the year and, through ``carried_rows``,
+    the values of the year before.
+    """
+    last = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("bas_dt"))).alias(c) for c in FILL_COLUMNS]
+    return prices.groupBy("stock_code").agg(*last).withColumn("year", F.lit(year))
+
+
+def carried_rows(year_end: DataFrame) -> DataFrame:
+    """Year-end values as landed rows of 31 December, to start the next year from."""
+    return year_end.select("stock_code", F.make_date("year", F.lit(12), F.lit(31)).alias("bas_dt"), "close_price",
+                           "open_price", F.lit(0.0).alias("fluctuation_rate"), "listed_share_count", "market_cap",
+                           "year")
+
+
+def clean_year(prices: DataFrame, year: int) -> DataFrame:
+    """The clean panel of one year, from ``prices`` as in ``year_end_values``.
+
+    Equals that year of ``clean_prices`` over the whole history.
+    """
+    return clean_prices(prices).filter(F.col("year") == year)
+
+
 def latest_price_per_stock(clean: DataFrame) -> DataFrame:
     """Latest cleaned close and share count of every stock (interpolated rows count)."""
     last = F.max_by(F.struct("bas_dt", "close_price", "listed_share_count"), F.col("bas_dt"))

@@ -146,6 +146,34 @@ def portfolio_period_returns(ranked: DataFrame, key: str, sizes: Sequence[int],
     return e.select(*cols)
 
 
+def strategy_period_returns(holdings: DataFrame) -> DataFrame:
+    """Equal-weight, split-excluded period returns of ``rank_by_strategies`` holdings."""
+    value = F.when(F.col("rebalance") == QUARTERLY, F.col(f"ret_{QUARTERLY}")).otherwise(F.col(f"ret_{MONTHLY}"))
+    kept = F.when(F.col("rebalance") == QUARTERLY, F.col(f"kept_{QUARTERLY}")).otherwise(F.col(f"kept_{MONTHLY}"))
+    g = holdings.where(value.isNotNull() & kept).groupBy(
+        "name", F.col("rebalance_date").alias("period_start"), "period_end").agg(
+            (F.sum(value) / F.count("*")).alias("period_return"), F.count("*").alias("held_count"))
+    return g.select(*PERIOD_RETURN_COLUMNS)
+
+
+def holding_facts(states: DataFrame, periods: DataFrame) -> DataFrame:
+    """What happens to each stock over each holding period, whoever holds it.
+
+    Columns: stock_code, rebalance, rebalance_date, period_end, buy_price,
+    sell_price, stock_return, split_excluded (a split flag after the buy date,
+    up to the sell date).
+    """
+    buy = states.select("stock_code", "rebalance_date", F.col("price").alias("buy_price"), F.col("flags_t").alias("_f0"))
+    sell = states.select("stock_code", F.col("rebalance_date").alias("period_end"), F.col("price").alias("sell_price"),
+                         F.col("flags_t").alias("_f1"))
+    j = (buy.join(F.broadcast(periods.withColumnRenamed("period_start", "rebalance_date")), "rebalance_date")
+         .join(sell, ["stock_code", "period_end"], "left"))
+    gain = F.when(F.col("buy_price") != 0, (F.col("sell_price") - F.col("buy_price")) / F.col("buy_price"))
+    split = F.coalesce(F.col("_f1"), F.lit(0)) > F.coalesce(F.col("_f0"), F.lit(0))
+    return j.select("stock_code", "rebalance", "rebalance_date", "period_end", "buy_price", "sell_price",
+                    gain.alias("stock_return"), split.alias("split_excluded"))
+
+
 PERIOD_RETURN_COLUMNS = ["name", "period_start", "period_end", "period_return", "held_count"]
 
 

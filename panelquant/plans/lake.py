@@ -18,13 +18,14 @@ lazy (one plan per query).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelquant.functions.dates import DEFAULT_YEARS, holding_periods, rebalance_dates
-from panelquant.operators import grid, landing, panel, ratios, returns, screen, statements
+from panelquant.operators import grid, landing, panel, ratios, returns, screen, statements, trading
 from panelquant.operators.asof import asof_join
 from panelquant.operators.performance import performance_summary
 from panelquant.functions.parse import filing_date
@@ -51,6 +52,23 @@ class ValueLake:
         self.materialize = materialize
         self.raw = RawFeeds(spark, data_dir)
 
+    def for_market(self, market: str) -> ValueLake:
+        """The same data for another market's universe.
+
+        Only eligibility, and what is ranked from it, depends on the market; all
+        tables before that are shared.
+        """
+        if market.upper() == self.market:
+            return self
+        self.fund_t, self.pit, self.momentum_t, self.stock_returns, self.companies_latest  # built once, for both
+        other = copy(self)
+        other.market = market.upper()
+        for name in ("eligible", "candidates", "percentiles", "priced_candidates", "score_ranked", "threshold_ranked", "score_period_rows",
+                     "threshold_period_rows", "turnover", "score_period_returns", "threshold_period_returns", "score_summary",
+                     "threshold_summary"):
+            other.__dict__.pop(name, None)
+        return other
+
     def stage(self, df: DataFrame) -> DataFrame:
         return cut_lineage(df) if self.materialize else df
 
@@ -218,17 +236,24 @@ class ValueLake:
     def _buy_dates(self) -> DataFrame:
         return self.periods.select(F.col("period_start").alias("rebalance_date")).distinct()
 
+    @cached_property
+    def priced_candidates(self) -> DataFrame:
+        """Candidates of every buy date with percentiles and the returns of the next periods."""
+        pct = self.percentiles.join(F.broadcast(self._buy_dates()), "rebalance_date", "left_semi")
+        return self.stage(pct.join(self.stock_returns, ["stock_code", "rebalance_date"], "left"))
+
+    def strategy_returns(self, strategies: DataFrame) -> DataFrame:
+        """Period returns of any weighted-score strategies, see ``screen.rank_by_strategies``."""
+        return returns.strategy_period_returns(
+            screen.rank_by_strategies(self.priced_candidates, strategies, self.periods))
+
     @cached_property
     def score_ranked(self) -> DataFrame:
         """Top 100 per (preset, buy date) with stock returns attached."""
-        keys = ["stock_code", "rebalance_date"]
-        pct = self.percentiles.join(F.broadcast(self._buy_dates()), "rebalance_date", "left_semi")
-        cand = pct.join(self.stock_returns, keys, "left")
-        cand = self.stage(cand)
         presets = grid.weight_presets(self.spark)
         if self.presets is not None:
             presets = presets.filter(F.col("preset_idx").isin(list(self.presets)))
-        return screen.rank_by_presets(cand, presets)
+        return screen.rank_by_presets(self.priced_candidates, presets)
 
     @cached_property
     def threshold_ranked(self) -> DataFrame:
@@ -242,20 +267,33 @@ class ValueLake:
         cand = self.stage(cand)
         return screen.rank_by_conditions(cand, grid.threshold_conditions(self.spark))
 
+    @staticmethod
+    def _score_name() -> Column:
+        return F.format_string("w%04d_%s_n%d", "preset_idx", "rebalance", "portfolio_size")
+
+    @staticmethod
+    def _threshold_name() -> Column:
+        return F.concat(F.col("condition"), F.lit("_"), F.col("rebalance"), F.lit("_n"),
+                        F.col("portfolio_size").cast("string"))
+
+    @cached_property
+    def turnover(self) -> DataFrame:
+        """Turnover of all score and threshold strategies."""
+        return trading.turnover(self.score_ranked, "preset_idx", grid.SCORE_SIZES, self.periods,
+                                self._score_name).unionByName(
+            trading.turnover(self.threshold_ranked, "condition", grid.THRESHOLD_SIZES, self.periods,
+                             self._threshold_name))
+
     @cached_property
     def score_period_rows(self) -> DataFrame:
-        def name():
-            return F.format_string("w%04d_%s_n%d", "preset_idx", "rebalance", "portfolio_size")
         return self.stage(returns.portfolio_period_returns(
-            self.score_ranked, "preset_idx", grid.SCORE_SIZES, self.periods, name, with_plain=True))
+            self.score_ranked, "preset_idx", grid.SCORE_SIZES, self.periods, self._score_name,
+            with_plain=True))
 
     @cached_property
     def threshold_period_rows(self) -> DataFrame:
-        def name():
-            return F.concat(F.col("condition"), F.lit("_"), F.col("rebalance"), F.lit("_n"),
-                            F.col("portfolio_size").cast("string"))
         return returns.portfolio_period_returns(self.threshold_ranked, "condition",
-                                                grid.THRESHOLD_SIZES, self.periods, name)
+                                                grid.THRESHOLD_SIZES, self.periods, self._threshold_name)
 
     @cached_property
     def score_period_returns(self) -> DataFrame:

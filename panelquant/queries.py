@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelquant.functions.parse import parse_yyyymmdd
-from panelquant.operators import analysis, landing, quality, returns
-from panelquant.operators.grid import BASELINE_PRESET, preset_of
+from panelquant.functions.tables import literal_table
+from panelquant.operators import analysis, landing, quality, returns, trading
+from panelquant.operators.grid import BASELINE_PRESET, FACTORS, preset_of
 from panelquant.operators.ratios import INDICATOR_COLUMNS
 from panelquant.plans.lake import ValueLake
 
@@ -311,6 +312,55 @@ def holding_cap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.holding_cap_check(lk.score_portfolios(), lk.threshold_portfolios())
 
 
+#: Strategies back-tested where the caller brings none: the baseline weights, a value and a quality tilt.
+OWN_STRATEGIES = [("own_base", "monthly", 100, 25.0, 15.0, 20.0, 10.0, 15.0, 5.0, 10.0),
+                  ("own_value", "quarterly", 5, 45.0, 35.0, 0.0, 0.0, 20.0, 0.0, 0.0),
+                  ("own_quality", "monthly", 150, 0.0, 0.0, 40.0, 30.0, 20.0, 10.0, 0.0)]
+STRATEGY_SCHEMA = "name string, rebalance string, portfolio_size int, " + ", ".join(f"weight_{f} double" for f in FACTORS)
+
+
+def backtest_custom_strategies(spark: SparkSession, data_dir: str, strategies: DataFrame | None = None) -> DataFrame:
+    """Summary of the caller's own weighted-score strategies.
+
+    ``strategies`` has unique names and the columns of ``STRATEGY_SCHEMA``, with
+    any positive portfolio sizes and any weights.
+    """
+    from panelquant.plans import refresh
+    from panelquant.session import new_work_path
+
+    if strategies is None:
+        strategies = literal_table(spark, OWN_STRATEGIES, STRATEGY_SCHEMA)
+    return refresh.backtest_strategies(lake(spark, data_dir), strategies, new_work_path(spark, "own-backtest"))
+
+
+def holdings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score strategy's holdings at every buy date with prices and returns, from the stored table."""
+    from panelquant.plans import holdings
+    from panelquant.session import new_work_path
+
+    out = new_work_path(spark, "holdings")
+    holdings.write_holdings(lake(spark, data_dir), out)
+    return holdings.read_holdings(spark, out)
+
+
+def turnover_by_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of holdings replaced at each rebalance of every strategy."""
+    return lake(spark, data_dir).turnover
+
+
+def backtest_net_of_costs(spark: SparkSession, data_dir: str, cost_rate: float = trading.COST_RATE) -> DataFrame:
+    """Performance of every score and threshold strategy after trading costs."""
+    lk = lake(spark, data_dir)
+    both = lk.stage(lk.score_period_returns.unionByName(lk.threshold_period_returns))
+    return trading.net_of_costs(both, lk.stage(lk.turnover), cost_rate)
+
+
+def walk_forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best 20 strategies of past years, measured on each next year."""
+    lk = lake(spark, data_dir)
+    return trading.walk_forward(lk.score_period_returns, lk.years[1:])
+
+
 # ---- analysis --------------------------------------------------------------
 
 def leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,9 +410,8 @@ def top_condition_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _market_runs(spark: SparkSession, data_dir: str):
-    all_lake = lake(spark, data_dir)
-    kospi_lake = lake(spark, data_dir, market="KOSPI")
-    return all_lake, kospi_lake
+    both = lake(spark, data_dir)
+    return both, both.for_market("KOSPI")
 
 
 def market_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,8 +506,8 @@ def _embedded_db(spark: SparkSession, name: str) -> str:
     return derby_url(new_work_path(spark, name))
 
 
-def export_results_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back-test summaries of ALL and KOSPI exported to a database and read back.
+def _exported(spark: SparkSession, data_dir: str, result: str) -> DataFrame:
+    """Back-tests of ALL and KOSPI, exported, and one result of both read back.
 
     Uses an embedded database in the working folder; point ``plans.refresh.
     export_results`` at any JDBC URL for a service database.
@@ -468,9 +517,22 @@ def export_results_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelquant.sources.jdbc import DERBY_DRIVER
 
     out = new_work_path(spark, "results")
+    both = lake(spark, data_dir)
     for market in refresh.MARKETS:
-        refresh.backtest(lake(spark, data_dir, market=market), out, "score")
-    return refresh.export_results(spark, out, _embedded_db(spark, "results-db"), DERBY_DRIVER)
+        refresh.backtest(both.for_market(market), out, "score")
+    url = _embedded_db(spark, "results-db")
+    refresh.export_results(spark, out, url, DERBY_DRIVER)
+    return refresh.exported(spark, result, url, DERBY_DRIVER)
+
+
+def export_results_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-test summaries of ALL and KOSPI exported to a database and read back."""
+    return _exported(spark, data_dir, "summary")
+
+
+def export_period_returns_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period returns of ALL and KOSPI exported to a database and read back."""
+    return _exported(spark, data_dir, "period_returns")
 
 
 def export_raw_to_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from panelquant.sources.writers import table_exists
+
 S = T.StringType()
 
 
@@ -46,15 +48,26 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class RawFeeds:
-    """The six raw feeds of one data folder, read lazily."""
+    """The six raw feeds of one data folder, read lazily.
+
+    With ``partial``, a folder may lack tables; those have no rows.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, partial: bool = False):
         self.spark = spark
         self.data_dir = data_dir
+        self.partial = partial
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds rows of a table, or must hold it."""
+        return not self.partial or table_exists(self.spark, table_path(self.data_dir, name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_SCHEMAS:
-            df = read_raw(self.spark, self.data_dir, name)
+            if not self.has(name):
+                df = self.spark.createDataFrame([], RAW_SCHEMAS[name])
+            else:
+                df = read_raw(self.spark, self.data_dir, name)
             setattr(self, name, df)
             return df
         raise AttributeError(name)

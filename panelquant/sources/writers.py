@@ -1,4 +1,4 @@
-"""Table writers: partitioned overwrite, keyed incremental append, upsert.
+"""Table writers: partitioned overwrite, keyed incremental append, upsert, merge.
 
 Partitioned tables are overwritten dynamically: only partitions present in
 the written frame are replaced, others stay. Incremental loads compare
@@ -8,21 +8,97 @@ sets), so reruns add nothing twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from panelquant.session import new_work_path
+from panelquant.session import cut_lineage, new_work_path
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """True when ``path`` holds data files; an empty first load leaves none."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
-    return bool(fs.exists(p)) and bool(fs.listStatus(p))
+    if not fs.exists(p):
+        return False
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        if not files.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, without rows when nothing was written yet."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    # partition folders come back last and as text-like values: fix order and types
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def among(column: str, values: Sequence) -> Column:
+    """Whether a column holds one of ``values``, which may include null."""
+    known = F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(False))
+    return known | F.col(column).isNull() if None in values else known
+
+
+def replace_changed(df: DataFrame, path: str, partition_by: str | None = None) -> list:
+    """Write the partitions of ``df`` whose rows differ from the stored ones.
+
+    Partitions that ``df`` has no rows of stay. Returns the values of
+    ``partition_by`` that were written, or ``[None]`` for a changed table
+    without partitions. ``df`` may read from ``path``.
+    """
+    spark = df.sparkSession
+    staged = cut_lineage(df, "merge")
+    key = F.col(partition_by) if partition_by else F.lit(None).cast("string")
+
+    def sums(table: DataFrame, tag: str) -> DataFrame:
+        # a multiset checksum: equal rows add up, whatever their order
+        row = F.xxhash64(*sorted(table.columns)).cast("decimal(20,0)")
+        return table.groupBy(key.alias(f"key_{tag}")).agg(F.struct(F.count("*"), F.sum(row)).alias(f"rows_{tag}"))
+
+    new, old = sums(staged, "new"), sums(read_table(spark, path, staged.schema), "old")
+    changed = [r[0] for r in new.join(old, F.col("key_new").eqNullSafe(F.col("key_old")), "left")
+               .where(~F.col("rows_new").eqNullSafe(F.col("rows_old"))).select("key_new").collect()]
+    if changed and partition_by:
+        overwrite_partitions(staged.where(among(partition_by, changed)), path, [partition_by])
+    elif changed:
+        overwrite_table(staged, path)
+    return changed
+
+
+def merged_partitions(df: DataFrame, path: str, resolve: Callable[[DataFrame], DataFrame],
+                      partition_by: str | None = None) -> DataFrame | None:
+    """Delivered rows merged with those partitions at ``path`` that they touch.
+
+    ``resolve`` picks the rows that count among all rows of the same keys. Its
+    result may depend only on the set of rows, so the order, the repetition and
+    the cut of deliveries don't matter. None if nothing was delivered.
+    """
+    incoming = cut_lineage(resolve(df), "delivery")
+    if incoming.isEmpty():
+        return None
+    stored = read_table(df.sparkSession, path, incoming.schema)
+    if partition_by:
+        touched = [r[0] for r in incoming.select(partition_by).distinct().collect()]
+        stored = stored.where(among(partition_by, touched))
+    return resolve(stored.unionByName(incoming))
+
+
+def merge_rows(df: DataFrame, path: str, resolve: Callable[[DataFrame], DataFrame],
+               partition_by: str | None = None) -> list:
+    """Merge delivered rows into the table at ``path``, as ``merged_partitions`` says.
+
+    Reads and writes only partitions that the delivery touches; returns those
+    that changed.
+    """
+    merged = merged_partitions(df, path, resolve, partition_by)
+    return [] if merged is None else replace_changed(merged, path, partition_by)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

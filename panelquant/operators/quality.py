@@ -7,6 +7,8 @@ driver. A correct pipeline returns empty results from the "violation" audits
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -210,3 +212,14 @@ def listing_changes(companies: DataFrame) -> DataFrame:
               .when(F.col("old_cls") != F.col("new_cls"), "moved"))
     return (j.withColumn("change", change).filter(F.col("change").isNotNull())
             .select("bas_dt", "stock_code", "change", "old_cls", "new_cls"))
+
+
+def landed_inventory(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and non-null values of every stock in each landed table."""
+    parts = []
+    for feed, table in tables.items():
+        filled = sum((F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in table.columns), F.lit(0).cast("bigint"))
+        parts.append(table.groupBy("stock_code").agg(
+            F.count("*").alias("landed_rows"), F.sum(filled).alias("filled_values")).select(
+                F.lit(feed).alias("feed"), "stock_code", "landed_rows", "filled_values"))
+    return reduce(DataFrame.unionByName, parts)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelquant.functions.parse import is_blank_or_dash, parse_amount
+from panelquant.functions.parse import is_blank_or_dash, parse_amount, parse_yyyymmdd
 
 CASH_DIVIDEND_ITEM = "주당 현금배당금(원)"  # cash dividend per share (won)
 COMMON_SHARE = "보통주"                    # common share class
@@ -53,11 +53,11 @@ CORE_COLUMNS = ["stock_code", "year", "fs_div", "currency", "rcept_no", "eps", "
                 "pbr", "roe", "debt_ratio", "roa", "net_income_krw", "equity_krw"]
 
 
-def dividend_amounts(dividends: DataFrame) -> DataFrame:
-    """Cash dividend per common share per (stock_code, year), largest parsed value."""
+def dividend_amounts(dividends: DataFrame, *more: str) -> DataFrame:
+    """Cash dividend per common share per (stock_code, year, *more), largest parsed value."""
     d = dividends.filter((c("se") == CASH_DIVIDEND_ITEM) & (c("stock_knd") == COMMON_SHARE))
     amount = F.when(~is_blank_or_dash("thstrm"), parse_amount("thstrm"))
-    return d.groupBy("stock_code", "year").agg(F.max(amount).alias("dividend_amount"))
+    return d.groupBy("stock_code", "year", *more).agg(F.max(amount).alias("dividend_amount"))
 
 
 def dividend_yield_by_year(dividends: DataFrame, latest_price: DataFrame) -> DataFrame:
@@ -166,6 +166,26 @@ def eligibility_filter(fund_t: DataFrame, companies_latest: DataFrame, market: s
     return j.filter(ok).select("stock_code", "rebalance_date", "corp_cls", "induty_code", "f_score")
 
 
+def eligible_as_listed(fund_t: DataFrame, companies: DataFrame, dates: DataFrame) -> DataFrame:
+    """``eligibility_filter`` with the company snapshot in force at each date.
+
+    That is the latest snapshot on or before the date, else the earliest one.
+    """
+    comp = companies.withColumn("snap_date", parse_yyyymmdd("bas_dt"))
+    snaps = comp.select("snap_date").distinct()
+    in_force = (F.broadcast(dates.select("rebalance_date")).join(snaps, c("snap_date") <= c("rebalance_date"), "left")
+                .groupBy("rebalance_date").agg(F.max("snap_date").alias("snap_date")))
+    earliest = snaps.agg(F.min("snap_date").alias("_first"))
+    in_force = (in_force.crossJoin(F.broadcast(earliest))
+                .select("rebalance_date", F.coalesce("snap_date", "_first").alias("snap_date")))
+    comp_t = comp.join(F.broadcast(in_force), "snap_date").select(
+        "stock_code", "rebalance_date", "corp_cls", "induty_code")
+    financial = F.substring("induty_code", 1, 2).isin(*FINANCIAL_INDUSTRY_PREFIXES)
+    ok = c("induty_code").isNotNull() & (financial | (c("f_score") >= MIN_F_SCORE))
+    return fund_t.join(comp_t, ["stock_code", "rebalance_date"]).filter(ok).select(
+        "stock_code", "rebalance_date", "corp_cls", "induty_code", "f_score")
+
+
 MARKET_CLASSES = {"ALL": None, "KOSPI": "Y", "KOSDAQ": "K"}
 
 

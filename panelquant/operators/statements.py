@@ -102,6 +102,22 @@ def fundamentals_by_year(stack: DataFrame) -> DataFrame:
             .select("stock_code", "fs_div", "year", "rcept_no", "currency", *FIELDS))
 
 
+def fields_by_filing(stack: DataFrame) -> DataFrame:
+    """The ten accounts as each filing alone states them, for every year it reports on.
+
+    Per field two columns: the largest absolute amount among lines that match by
+    id, and among those that match by name; null without such a line.
+    """
+    ids, names = account_map(stack.sparkSession)
+    lines = (stack.filter(F.col("amount").isNotNull())
+             .join(F.broadcast(ids), ["account_id", "sj_div"], "left")
+             .join(F.broadcast(names), ["account_nm", "sj_div"], "left"))
+    size = F.struct(-F.abs(F.col("amount")), -F.col("amount"))
+    picks = [F.min_by("amount", F.when(F.col(f"field_{how}") == f, size)).alias(f"{f}_{how}")
+             for f in FIELDS for how in ("by_id", "by_name")]
+    return lines.groupBy("stock_code", "fs_div", "year", "rcept_no").agg(F.min("currency").alias("currency"), *picks)
+
+
 def prefer_consolidated(fundamentals: DataFrame) -> DataFrame:
     """One row per (stock_code, year): the CFS row when present, else OFS."""
     w = Window.partitionBy("stock_code", "year").orderBy(
@@ -142,8 +158,12 @@ def won_converted_fundamentals(preferred: DataFrame, fx: DataFrame,
         F.col("currency").alias("_fx_cur"), F.col("rate_to_krw").alias("_rate"))
     j = (preferred.withColumn("_fx_cur", fx_currency(F.col("currency")))
          .join(F.broadcast(rates), "_fx_cur", "left"))
-    rate = F.coalesce(F.col("_rate"), F.lit(1.0))
-    j = j.withColumn("fx_rate", rate)
+    return in_won(j)
+
+
+def in_won(fundamentals: DataFrame) -> DataFrame:
+    """Convert with each row's ``_rate``; without one, amounts stay as they are."""
+    j = fundamentals.withColumn("fx_rate", F.coalesce(F.col("_rate"), F.lit(1.0)))
 
     def won(c: str) -> F.Column:
         return F.round(F.col(c) * F.col("fx_rate"), 0).cast("bigint")

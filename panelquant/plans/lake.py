@@ -216,6 +216,11 @@ class ValueLake:
     def eligible(self) -> DataFrame:
         return ratios.eligibility_filter(self.fund_t, self.companies_latest, self.market)
 
+    @cached_property
+    def listed_eligible(self) -> DataFrame:
+        """Eligible stocks by the company list in force at each date."""
+        return ratios.eligible_as_listed(self.fund_t, self.companies, self.dates)
+
     @cached_property
     def candidates(self) -> DataFrame:
         return screen.screen_candidates(self.eligible, self.pit, self.fund_t, self.momentum_t)

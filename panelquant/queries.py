@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelquant.functions.parse import parse_yyyymmdd
 from panelquant.functions.tables import literal_table
 from panelquant.operators import analysis, landing, quality, returns, trading
 from panelquant.operators.grid import BASELINE_PRESET, FACTORS, preset_of
@@ -203,24 +202,7 @@ def eligible_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survivorship_aware_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible stocks using the company snapshot in force at each date."""
-    from panelquant.operators.ratios import FINANCIAL_INDUSTRY_PREFIXES, MIN_F_SCORE
-
-    lk = lake(spark, data_dir)
-    comp = lk.companies.withColumn("snap_date", parse_yyyymmdd("bas_dt"))
-    snaps = comp.select("snap_date").distinct()
-    dates = lk.dates.select("rebalance_date")
-    # latest snapshot on or before t, else the earliest snapshot
-    in_force = (F.broadcast(dates).join(snaps, F.col("snap_date") <= F.col("rebalance_date"), "left")
-                .groupBy("rebalance_date").agg(F.max("snap_date").alias("snap_date")))
-    earliest = snaps.agg(F.min("snap_date").alias("_first"))
-    in_force = (in_force.crossJoin(F.broadcast(earliest))
-                .select("rebalance_date", F.coalesce("snap_date", "_first").alias("snap_date")))
-    comp_t = comp.join(F.broadcast(in_force), "snap_date").select(
-        "stock_code", "rebalance_date", "corp_cls", "induty_code")
-    fund = lk.fund_t.join(comp_t, ["stock_code", "rebalance_date"])
-    financial = F.substring("induty_code", 1, 2).isin(*FINANCIAL_INDUSTRY_PREFIXES)
-    ok = F.col("induty_code").isNotNull() & (financial | (F.col("f_score") >= MIN_F_SCORE))
-    return fund.filter(ok).select("stock_code", "rebalance_date", "corp_cls", "induty_code", "f_score")
+    return lake(spark, data_dir).listed_eligible
 
 
 def quality_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,6 +315,19 @@ def backtest_custom_strategies(spark: SparkSession, data_dir: str, strategies: D
     return refresh.backtest_strategies(lake(spark, data_dir), strategies, new_work_path(spark, "own-backtest"))
 
 
+def backtest_known_at_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of every score strategy without hindsight, beside its return with it."""
+    from panelquant.plans import refresh
+    from panelquant.plans.known import KnownLake
+    from panelquant.session import new_work_path
+
+    out = new_work_path(spark, "known-backtest")
+    refresh.backtest(KnownLake(spark, data_dir), out, "score")
+    known = spark.read.parquet(f"{out}/backtest_score_all/summary")
+    hindsight = lake(spark, data_dir).score_summary.select("name", F.col("final_cum_return").alias("hindsight_cum_return"))
+    return known.join(hindsight, "name", "left")
+
+
 def holdings_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score strategy's holdings at every buy date with prices and returns, from the stored table."""
     from panelquant.plans import holdings

@@ -35,14 +35,14 @@ def test_deliveries_in_any_order_equal_one_full_run(spark, odd_dir, tmp_path):
     empty = tmp_path / "empty"
     for name, schema in RAW_SCHEMAS.items():
         spark.createDataFrame([], schema).write.parquet(f"{empty}/{name}.parquet")
-    assert not any(refresh(spark, str(empty), out).values())
+    assert not any(refresh(spark, [str(empty)], out).values())
     # quotes come first and listings last, so every price waits for its listing
     late = {"listing_raw", "dividend_lines"}
     first = [_deliver(spark, data_dir, tmp_path / f"a{n}", n, 2, set(DELIVERED) - late) for n in range(2)]
     random.Random(1).shuffle(first)
     for delivery in [*first, _deliver(spark, data_dir, tmp_path / "b", 0, 1, late)]:
-        refresh(spark, delivery, out)
-    assert not any(refresh(spark, first[0], out).values()), "a repeated delivery changes nothing"
+        refresh(spark, [delivery], out)
+    assert not any(refresh(spark, [first[0]], out).values()), "a repeated delivery changes nothing"
     stored, full = StoredLake(spark, out), ValueLake(spark, data_dir)
     for name in ("companies", "prices", "statements", "dividends", "fx", "clean", "preferred", "indicators"):
         _same(getattr(stored, name), getattr(full, name))

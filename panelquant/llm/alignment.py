@@ -32,6 +32,7 @@ _SAFE = re.compile(r"(?<=\S) (?=\S)")
 _SINGLE_BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 REMEMBERED_CHUNKS = 240_000
 FREQUENT_USES = 3
+READ_TOGETHER = 64
 SLICE_BYTES = 1 << 20
 BROADCAST_PAIRS = 1 << 19
 
@@ -79,9 +80,9 @@ class ChunkAligner:
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.groups: list[str] = []
-        self.sizes = np.zeros((0, 4), np.int64)  # tokens of a, tokens of b, groups, whether the bytes agree
+        self.sizes = np.zeros((0, 5), np.int64)  # tokens of a, tokens of b, groups, whether the bytes agree, links
+        self.begin, self.pairs = np.zeros(0, np.int64), np.zeros(0, np.int64)  # each chunk's links
         self.pair_numbers = _Numbered()
-        self.starts, self.pairs = np.zeros(1, np.int64), np.zeros(0, np.int64)
         self.uses = np.zeros(0, np.int64)
 
     def _keep_frequent(self) -> None:
@@ -93,32 +94,50 @@ class ChunkAligner:
         self.known = {names[n]: place for place, n in enumerate(kept.tolist())}
         self.groups = [self.groups[n] for n in kept.tolist()]
         where, lengths = self._links_of(kept)
-        self.pairs, self.starts = self.pairs[where], np.concatenate([[0], np.cumsum(lengths)])
+        self.pairs, self.begin = self.pairs[where], np.cumsum(lengths) - lengths
         self.sizes, self.uses = self.sizes[kept], np.zeros(len(kept), np.int64)
 
     def _links_of(self, chunk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of the chunks' links in ``pairs``, and the number of links of each chunk."""
-        lengths = self.starts[chunk + 1] - self.starts[chunk]
-        return np.repeat(self.starts[chunk] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum()), lengths
+        lengths = self.sizes[chunk, 4]
+        return np.repeat(self.begin[chunk] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum()), lengths
 
     def _learn(self, chunks: list[str]) -> None:
-        """Align new chunks, all at once: their bytes are laid end to end."""
-        raw = [b" " + c.encode() for c in chunks]
-        found_a = [(e.ids, e.offsets) for e in self.a.encode_batch([" " + c for c in chunks], add_special_tokens=False)]
-        found_b = [(m["ids"], m["offsets"]) for m in self.b.encode(chunks, return_type="offset_mapping", num_threads=1)]
+        """Align new chunks. Most are read many at a time, as one text with spaces in between."""
+        first = len(self.groups)
+        self.groups += [""] * len(chunks)
+        self.sizes = np.concatenate([self.sizes, np.zeros((len(chunks), 5), np.int64)])
+        self.begin = np.concatenate([self.begin, np.zeros(len(chunks), np.int64)])
+        plain = [n for n, c in enumerate(chunks) if not (c[0].isspace() or c[-1].isspace())]
+        together = [plain[n:n + READ_TOGETHER] for n in range(0, len(plain), READ_TOGETHER)]
+        alone = set(range(len(chunks))).difference(plain)
+        # where a text is not spelled by its tokens, find out which of its chunks are
+        alone.update(chain.from_iterable(self._learn_texts(chunks, together, first)))
+        self._learn_texts(chunks, [[n] for n in sorted(alone)], first)
+
+    def _learn_texts(self, chunks: list[str], members: list[list[int]], first: int) -> list[list[int]]:
+        """Align texts made of some chunks each; returns those that their tokens do not spell."""
+        if not members:
+            return []
+        texts = [" ".join([chunks[n] for n in m]) for m in members]
+        found_a = [(e.ids, e.offsets) for e in self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+        found_b = [(m["ids"], m["offsets"]) for m in self.b.encode(texts, return_type="offset_mapping", num_threads=1)]
+        raw = [b" " + t.encode() for t in texts]
         agree = self._spell(found_a, self.bytes_a, raw) & self._spell(found_b, self.bytes_b, raw)
-        sizes = np.zeros((len(chunks), 4), np.int64)
-        segments, groups = np.zeros(len(chunks), np.int64), [""] * len(chunks)
-        if not agree.all():
-            found_a, found_b, raw = ([v for v, ok in zip(values, agree) if ok] for values in (found_a, found_b, raw))
-        if raw:
-            sizes[agree], segments[agree], found, pairs = self._cut(found_a, found_b, raw)
-            for n, text in zip(np.flatnonzero(agree).tolist(), found):
-                groups[n] = text
+        failed = [m for m, ok in zip(members, agree) if not ok]
+        if failed:
+            found_a, found_b, raw, members = ([v for v, ok in zip(values, agree) if ok]
+                                              for values in (found_a, found_b, raw, members))
+        if members:
+            number = np.fromiter(chain.from_iterable(members), np.int64)
+            base = np.cumsum([0, *(len(chunks[n].encode()) + 1 for n in number.tolist())])
+            sizes, groups, pairs = self._cut(found_a, found_b, raw, base)
+            number += first
+            self.sizes[number], self.begin[number] = sizes, len(self.pairs) + np.cumsum(sizes[:, 4]) - sizes[:, 4]
+            for n, text in zip(number.tolist(), groups):
+                self.groups[n] = text
             self.pairs = np.concatenate([self.pairs, pairs])
-        self.groups += groups
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(segments)])
+        return failed
 
     @staticmethod
     def _spell(found: list, bytes_of: list[bytes], raw: list[bytes]) -> np.ndarray:
@@ -127,9 +146,10 @@ class ChunkAligner:
         return np.ones(len(raw), bool) if spelled == raw else np.array([s == r for s, r in zip(spelled, raw)])
 
     @staticmethod
-    def _flat(found: list, sizes: np.ndarray, lengths: np.ndarray, at: np.ndarray, char_at: np.ndarray,
+    def _flat(found: list, lengths: np.ndarray, at: np.ndarray, char_at: np.ndarray,
               spaced: bool) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all tokens, and the byte at which each ends."""
+        sizes = np.array([len(ids) for ids, _ in found])
         ids = np.fromiter(chain.from_iterable([ids for ids, _ in found]), np.int64, sizes.sum())
         span = np.fromiter(chain.from_iterable(chain.from_iterable([spans for _, spans in found])), np.int64,
                            2 * len(ids)).reshape(-1, 2)
@@ -141,15 +161,14 @@ class ChunkAligner:
         shift = np.repeat(np.searchsorted(char_at, at), sizes)
         return ids, ends_from_spans(char_at[start + shift], char_at[stop + shift], first, lengths[ids])
 
-    def _cut(self, found_a: list, found_b: list, raw: list[bytes]) -> tuple:
-        """Sizes, number of links, groups and pairs of chunks whose tokens spell them."""
+    def _cut(self, found_a: list, found_b: list, raw: list[bytes], base: np.ndarray) -> tuple:
+        """Sizes, groups and pairs of the chunks that start at ``base`` in texts laid end to end."""
         text = np.frombuffer(b"".join(raw), np.uint8)
-        base = np.cumsum([0, *map(len, raw)])
         char_at = np.append(np.flatnonzero(text & 0xC0 != 0x80), len(text))
-        n_a, n_b = (np.array([len(ids) for ids, _ in found]) for found in (found_a, found_b))
-        end_a, end_b = np.cumsum(n_a), np.cumsum(n_b)
-        a, ends_a = self._flat(found_a, n_a, self.lengths_a, base[:-1], char_at, True)
-        b, ends_b = self._flat(found_b, n_b, self.lengths_b, base[:-1], char_at, False)
+        starts = np.cumsum([0, *map(len, raw)])[:-1]
+        a, ends_a = self._flat(found_a, self.lengths_a, starts, char_at, True)
+        b, ends_b = self._flat(found_b, self.lengths_b, starts, char_at, False)
+        end_a, end_b = (np.searchsorted(ends, base[1:], side="right") for ends in (ends_a, ends_b))
 
         common = np.intersect1d(ends_a, ends_b, assume_unique=True)
         ends = np.union1d(ends_a, ends_b)
@@ -168,7 +187,8 @@ class ChunkAligner:
         groups = ["".join(names[start:stop])[:-1] for start, stop in zip([0, *ends_at], ends_at)]
         n_groups = np.diff(np.searchsorted(common, base, side="right"))
         n_links = np.diff(np.searchsorted(ends, base, side="right"))
-        return np.column_stack([n_a, n_b, n_groups, np.ones_like(n_a)]), n_links, groups, pairs
+        n_a, n_b = np.diff(end_a, prepend=0), np.diff(end_b, prepend=0)
+        return np.column_stack([n_a, n_b, n_groups, np.ones_like(n_a), n_links]), groups, pairs
 
     def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Sizes and groups of each text, and its linked pairs: owner, pair (two columns) and number of links."""
@@ -192,7 +212,7 @@ class ChunkAligner:
         chunk = np.array(chunks, np.int64)
         self.uses = np.bincount(chunk, minlength=len(known)) + np.pad(self.uses, (0, len(known) - len(self.uses)))
         bounds = np.array([0, *ends])
-        totals = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(self.sizes[chunk], axis=0)])
+        totals = np.concatenate([np.zeros((1, 5), np.int64), np.cumsum(self.sizes[chunk], axis=0)])
         sizes = np.diff(totals[bounds], axis=0)
         whole = (sizes[:, 3] == np.diff(bounds)) & (np.diff(bounds) > 0)
         sizes[~whole] = 0

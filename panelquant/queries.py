@@ -8,9 +8,12 @@ results are lazy DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelquant.functions.dates import DEFAULT_YEARS
 from panelquant.functions.tables import literal_table
 from panelquant.operators import analysis, landing, quality, returns, trading
 from panelquant.operators.grid import BASELINE_PRESET, FACTORS, preset_of
@@ -101,9 +104,9 @@ def universe_buy_and_hold(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.universe_buy_and_hold(lake(spark, data_dir).clean)
 
 
-def period_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_attribution(spark: SparkSession, data_dir: str, start: str = DEFAULT_ATTRIBUTION[0],
+                       end: str = DEFAULT_ATTRIBUTION[1]) -> DataFrame:
     """Top movers of one holding period with their split flags."""
-    start, end = DEFAULT_ATTRIBUTION
     return analysis.period_attribution(lake(spark, data_dir).clean, start, end)
 
 
@@ -170,9 +173,9 @@ def build_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- point in time ---------------------------------------------------------
 
-def rebalance_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebalance_calendar(spark: SparkSession, data_dir: str, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """Holding periods of both frequencies with resolved trading days."""
-    return lake(spark, data_dir).rebalance_calendar
+    return lake(spark, data_dir, years=years).rebalance_calendar
 
 
 def asof_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,9 +198,9 @@ def momentum_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake(spark, data_dir).momentum_t
 
 
-def eligible_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stocks passing the quality filter at each month end."""
-    return lake(spark, data_dir).eligible
+def eligible_universe(spark: SparkSession, data_dir: str, market: str = "ALL") -> DataFrame:
+    """Stocks of a market (ALL, KOSPI or KOSDAQ) passing the quality filter at each month end."""
+    return lake(spark, data_dir, market=market).eligible
 
 
 def survivorship_aware_universe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,10 +479,11 @@ def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                                       returns.plain_returns(lk.score_period_rows))
 
 
-def metric_diff_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Indicator metrics of one year compared with a second source (itself here)."""
-    ind = lake(spark, data_dir).indicators.filter(F.col("year") == DEFAULT_DIFF_YEAR)
-    return quality.metric_diff_report(ind, ind)
+def metric_diff_report(spark: SparkSession, data_dir: str, year: int = DEFAULT_DIFF_YEAR,
+                       other: DataFrame | None = None) -> DataFrame:
+    """Indicator metrics of one year compared with a second table of the same metrics (itself if not given)."""
+    ind = lake(spark, data_dir).indicators.filter(F.col("year") == year)
+    return quality.metric_diff_report(ind, ind if other is None else other.filter(F.col("year") == year))
 
 
 def currency_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,3 +52,40 @@ def test_partial_feed_keeps_stored_days_and_later_delivery_wins(spark, tmp_path)
     assert deliver(("A", "0102", 10, 1, 2023), ("A", "0103", 11, 1, 2023)) == [("0102", 10), ("0103", 11)]
     assert deliver(("A", "0104", 12, 2, 2023), ("A", "0102", 20, 2, 2023)) == [("0102", 20), ("0103", 11), ("0104", 12)]
     assert deliver(("A", "0102", 10, 1, 2023)) == [("0102", 20), ("0103", 11), ("0104", 12)]
+
+
+def test_a_second_export_adds_only_new_rows(spark):
+    url = jdbc.derby_url(os.path.join(tempfile.mkdtemp(prefix="jdbc-"), "db"))
+    rows = [("a", 1), ("a", 1), (None, 2)]  # equal rows are all kept
+    for more in ([], [], [("b", 3)]):
+        jdbc.append_new_rows(spark.createDataFrame(rows + more, "name string, n int"), url, "copies", jdbc.DERBY_DRIVER)
+    back = jdbc.read_table(spark, url, "copies", jdbc.DERBY_DRIVER).select("name", "n")
+    assert sorted(map(str, map(tuple, back.collect()))) == sorted(map(str, rows + [("b", 3)]))
+
+
+def test_exporting_one_market_leaves_the_other(spark, tmp_path):
+    import datetime
+
+    from panelquant.plans import refresh
+
+    out, url = str(tmp_path / "results"), jdbc.derby_url(str(tmp_path / "db"))
+    day = datetime.date(2022, 1, 31)
+
+    def back_test(value):
+        for market in ("all", "kospi"):
+            base = f"{out}/backtest_score_{market}"
+            spark.createDataFrame([("w0000_monthly_n3", day, day, value, 3)],
+                                  "name string, period_start date, period_end date, period_return double, held_count bigint"
+                                  ).write.mode("overwrite").parquet(f"{base}/period_returns")
+            spark.createDataFrame([("w0000_monthly_n3", value, 0.0, value, None, None)],
+                                  ", ".join(f"{c} {'string' if c == 'name' else 'double'}" for c in refresh.SUMMARY_COLUMNS)
+                                  ).write.mode("overwrite").parquet(f"{base}/summary")
+
+    back_test(0.1)
+    for _ in range(2):
+        refresh.export_results(spark, out, url, jdbc.DERBY_DRIVER)
+    back_test(0.2)
+    refresh.export_results(spark, out, url, jdbc.DERBY_DRIVER, markets=["KOSPI"])
+    for result, column in (("period_returns", "period_return"), ("summary", "final_cum_return")):
+        got = refresh.exported(spark, result, url, jdbc.DERBY_DRIVER)
+        assert sorted((r["market"], r[column]) for r in got.collect()) == [("ALL", 0.1), ("KOSPI", 0.2)]

@@ -341,6 +341,13 @@ def holdings_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.read_holdings(spark, out)
 
 
+def best_strategy_case_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stocks behind the best period of the best strategy, of all stocks and of KOSPI."""
+    from panelquant.plans import holdings, refresh
+
+    return holdings.best_strategy_cases(lake(spark, data_dir), refresh.MARKETS)
+
+
 def turnover_by_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of holdings replaced at each rebalance of every strategy."""
     return lake(spark, data_dir).turnover

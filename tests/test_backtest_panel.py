@@ -161,3 +161,22 @@ def test_markets_share_their_tables(lake):
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     assert {r["stock_code"] for r in kospi.percentiles.select("stock_code").distinct().collect()} < {
         r["stock_code"] for r in lake.percentiles.select("stock_code").distinct().collect()}
+
+
+def test_best_strategy_case(lake):
+    rows = holdings.best_strategy_cases(lake, ["ALL", "KOSPI"]).collect()
+    prices, profit = closes(), {(r["stock_code"], r["year"]): r["net_income_krw"] for r in lake.indicators.collect()}
+    for market in ("ALL", "KOSPI"):
+        run, case = lake.for_market(market), [r for r in rows if r["market"] == market]
+        final = {r["name"]: r["final_cum_return"] for r in run.score_summary.collect()}
+        name = min(final, key=lambda n: (-round(final[n], 10), n))
+        periods = {r["period_start"]: r["period_return"] for r in run.score_period_returns.where(f"name = '{name}'").collect()}
+        start = min(periods, key=lambda d: (-round(periods[d], 10), d))
+        picks = run.score_portfolios().where((F.col("name") == name) & (F.col("rebalance_date") == F.lit(start)))
+        assert {(r["name"], r["period_start"]) for r in case} == {(name, start)}
+        assert {(r["stock_code"], r["rank"]) for r in case} == {(r["stock_code"], r["rank"]) for r in picks.collect()}
+        for r in case:
+            buy, sell, _ = _stock(prices[r["stock_code"]], start, r["period_end"])
+            assert r["stock_return"] == pytest.approx(sell / buy - 1)
+            assert [r["net_income_before"], r["net_income_krw"], r["net_income_after"]] == [
+                profit.get((r["stock_code"], r["year"] + n)) for n in (-1, 0, 1)]

@@ -78,7 +78,6 @@ def test_own_strategies(spark, lake, scores):
     got = {}
     for r in lake.strategy_returns(literal_table(spark, rows, STRATEGY_SCHEMA)).collect():
         got.setdefault(r["name"], {})[r["period_start"]] = (round(r["period_return"], 9), r["held_count"])
-    # the factors stand in another order in the strategy table's schema only if FACTORS says so
     assert got == {name: _returns(scores, rebalance, weights, size) for name, rebalance, size, *weights in rows}
     assert got["doubled"] == got["own_base"]
     assert any(n < 100 for _, n in got["own_base"].values()), "splits take holdings out"

@@ -171,14 +171,24 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
 
 
 def keep_identified(docs: DataFrame, model: Model, text_col: str = "text", least_score: float = 0.5) -> DataFrame:
-    """The documents, all columns, whose language the model can tell with ``least_score`` or more."""
+    """The documents, all columns, whose language the model can tell with ``least_score`` or more.
+
+    Null and empty texts, and those without a letter, go. Repeated rows are judged
+    each by itself; an empty table stays empty. A model without languages cannot
+    reject anything, so all documents stay. Only texts are sent to Python, and only
+    verdicts come back.
+    """
+    if not model.languages:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def told(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         judge = Judge(shared.value)
-        for batch in by_bytes(batches, text_col):
-            names, scores = judge.predict(batch.column(text_col).to_pylist())
-            yield batch.filter(pa.array([n != UNDETERMINED and s >= least_score for n, s in zip(names, scores)],
-                                        pa.bool_()))
-
-    return docs.mapInArrow(run, docs.schema)
+        for texts in columns:
+            keep: list[bool] = []
+            for batch in by_bytes([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
+                names, scores = judge.predict(batch.column("text").to_pylist())
+                keep += [n != UNDETERMINED and s >= least_score for n, s in zip(names, scores)]
+            yield pa.array(keep, pa.bool_())
+
+    return docs.where(F.arrow_udf(told, "boolean")(F.col(f"`{text_col}`").cast("string")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelquant.functions.parse import parse_amount
+from panelquant.functions.parse import filing_date, is_blank_or_dash, parse_amount
 from panelquant.functions.tables import literal_table
 
 # Standard fields: (field, taxonomy ids, account names, allowed statement types).
@@ -43,11 +43,12 @@ FX_CURRENCY_MAP = {"KRW": None, "USD": "USD", "CNY": "CNH", "JPY": "JPY", "IDR":
 FX_LOOKBACK_DAYS = 9
 
 
-def statement_year_stack(statements: DataFrame) -> DataFrame:
+def statement_year_stack(statements: DataFrame, blank_is_zero: bool = True) -> DataFrame:
     """One row per reported year of each landed statement line.
 
     year = bsns_year with the current amount, bsns_year-1 with the prior
     amount, bsns_year-2 with the one before; amounts parsed by ``parse_amount``.
+    Blank amounts and dashes are zero, or null if ``blank_is_zero`` is false.
     """
     base = statements.select(
         "rcept_no", "stock_code", "fs_div", "sj_div", "account_id", "account_nm", "currency",
@@ -59,9 +60,12 @@ def statement_year_stack(statements: DataFrame) -> DataFrame:
             F.struct(F.col("_y").alias("year"), F.col("thstrm_amount").alias("txt")),
             F.struct((F.col("_y") - 1).alias("year"), F.col("frmtrm_amount").alias("txt")),
             F.struct((F.col("_y") - 2).alias("year"), F.col("bfefrmtrm_amount").alias("txt")))).alias("s"))
+    amount = parse_amount(F.col("s.txt"))
+    if not blank_is_zero:
+        amount = F.when(~is_blank_or_dash(F.col("s.txt")), amount)
     return stacked.select(
         "rcept_no", "stock_code", "fs_div", "sj_div", "account_id", "account_nm", "currency",
-        F.col("s.year").alias("year"), parse_amount(F.col("s.txt")).alias("amount"))
+        F.col("s.year").alias("year"), amount.alias("amount"))
 
 
 def account_map(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
@@ -118,6 +122,42 @@ def fields_by_filing(stack: DataFrame) -> DataFrame:
     return lines.groupBy("stock_code", "fs_div", "year", "rcept_no").agg(F.min("currency").alias("currency"), *picks)
 
 
+def restatements(statements: DataFrame) -> DataFrame:
+    """Every key figure that a filing states otherwise than the last filing before it.
+
+    A filing counts for a figure if it states an amount; blank fields and dashes
+    say nothing. Repeated lines change nothing. Filings of one stock, basis and
+    year are few, so one ordered pass over them compares all ten figures.
+    """
+    filings = fields_by_filing(statement_year_stack(statements, blank_is_zero=False))
+    keys = ["stock_code", "fs_div", "year"]
+    earlier = Window.partitionBy(*keys).orderBy("rcept_no").rowsBetween(Window.unboundedPreceding, -1)
+    figures = []
+    for f in FIELDS:
+        amount = F.coalesce(f"{f}_by_id", f"{f}_by_name")
+        stated = F.when(amount.isNotNull(), F.struct("rcept_no", amount.alias("amount"), "currency"))
+        figures.append(F.struct(F.lit(f).alias("field"), stated.alias("now"),
+                                F.last(stated, ignorenulls=True).over(earlier).alias("before")))
+    changed = filings.select(*keys, F.array(*figures).alias("figures")).select(*keys, F.inline("figures")).where(
+        "now IS NOT NULL AND before IS NOT NULL AND (now.amount <> before.amount OR NOT now.currency <=> before.currency)")
+    return changed.select(
+        *keys, "field", "now.rcept_no", filing_date("now.rcept_no").alias("known_date"),
+        F.col("before.rcept_no").alias("previous_rcept_no"), F.col("before.amount").alias("previous_amount"), "now.amount",
+        F.col("before.currency").alias("previous_currency"), "now.currency")
+
+
+def smoothed_profits(preferred: DataFrame, years: int = 3) -> DataFrame:
+    """``preferred`` with each net income replaced by the mean of this and the years before.
+
+    Only years on the same statement basis and in the same currency count. The
+    mean is rounded half away from zero.
+    """
+    w = Window.partitionBy("stock_code", "fs_div", "currency").orderBy("year").rangeBetween(1 - years, 0)
+    profit = F.col("net_income").cast("decimal(30,0)")
+    mean = F.round(F.sum(profit).over(w) / F.count(profit).over(w), 0).cast("bigint")
+    return preferred.withColumn("net_income", mean)
+
+
 def prefer_consolidated(fundamentals: DataFrame) -> DataFrame:
     """One row per (stock_code, year): the CFS row when present, else OFS."""
     w = Window.partitionBy("stock_code", "year").orderBy(
@@ -182,8 +222,6 @@ def fx_rate_at_filing(preferred: DataFrame, fx: DataFrame) -> DataFrame:
     date. Implemented as an as-of over the small, fixed-size FX table: filing
     dates are distinct per (date, currency) before the range lookup.
     """
-    from panelquant.functions.parse import filing_date
-
     p = preferred.select("stock_code", "year", "currency",
                          filing_date("rcept_no").alias("_d"),
                          fx_currency(F.col("currency")).alias("_fx_cur"))

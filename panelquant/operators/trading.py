@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelquant.functions.dates import MONTHLY
+from panelquant.operators.grid import FACTORS
 from panelquant.operators.performance import SUMMARY_COLUMNS, performance_summary
 
 COST_RATE = 0.003  # cost of replacing a whole portfolio once
 SELECTED = 20
+BLOCKS = 8         # parts of the time span that are dealt to choosing and testing
 RANK_DIGITS = 10   # returns that differ less are equal
 
 
@@ -79,3 +83,97 @@ def walk_forward(period_returns: DataFrame, test_years: Sequence[int], k: int =
         "test_return", F.rank().over(per_year.orderBy(test)).cast("bigint").alias("test_rank"),
         F.count("*").over(per_year).alias("compared"), F.median("test_return").over(per_year).alias("median_test_return"))
     return ranked.where(F.col("train_rank") <= k)
+
+
+def market_returns(stock_returns: DataFrame, asof_prices: DataFrame, periods: DataFrame) -> DataFrame:
+    """Return of the whole market over every holding period, stocks weighted by their value at its start.
+
+    Stocks with a split inside the period are left out, as they are in portfolios.
+    """
+    value = (F.col("price").cast("double") * F.col("share_count_t")).alias("value")
+    worth = asof_prices.select("stock_code", "rebalance_date", value).where("value > 0")
+    j = stock_returns.join(worth, ["stock_code", "rebalance_date"]).join(
+        F.broadcast(periods.withColumnRenamed("period_start", "rebalance_date")), "rebalance_date")
+    monthly = F.col("rebalance") == MONTHLY
+    gain = F.when(monthly, F.when(F.col("kept_monthly"), F.col("ret_monthly"))).otherwise(
+        F.when(F.col("kept_quarterly"), F.col("ret_quarterly")))
+    return (j.withColumn("gain", gain).where("gain IS NOT NULL")
+            .groupBy(F.col("rebalance_date").alias("period_start"), "period_end")
+            .agg((F.sum(F.col("gain") * F.col("value")) / F.sum("value")).alias("market_return")))
+
+
+def versus_market(period_returns: DataFrame, market: DataFrame) -> DataFrame:
+    """Excess return, tracking error, information ratio and beta of every strategy.
+
+    ``market`` has a row for each holding period, so it is small and broadcast.
+    """
+    r, m = F.col("period_return"), F.col("market_return")
+    j = period_returns.join(F.broadcast(market), ["period_start", "period_end"]).withColumn("excess", F.round(r - m, RANK_DIGITS))
+    g = j.groupBy("name").agg(
+        F.count("*").alias("periods"), (F.product(1 + r) - 1).alias("final_cum_return"),
+        (F.product(1 + m) - 1).alias("market_cum_return"), F.avg("excess").alias("avg_excess_return"),
+        F.stddev_samp("excess").alias("tracking_error"), F.count_if(F.col("excess") > 0).alias("periods_above"),
+        F.covar_samp(r, m).alias("_both"), F.var_samp(m).alias("_market"))
+    return g.select("name", "periods", "final_cum_return", "market_cum_return", "avg_excess_return", "tracking_error",
+                    F.try_divide("avg_excess_return", "tracking_error").alias("information_ratio"), "periods_above",
+                    F.try_divide("_both", "_market").alias("beta"))
+
+
+def quintile_returns(candidates: DataFrame, periods: DataFrame) -> DataFrame:
+    """Performance of the best to the worst fifth of stocks by each factor, bought monthly.
+
+    ``candidates``: percentiles and stock returns of every buy date. A percentile
+    already tells a stock's position among a date's candidates, so nothing is
+    ranked again.
+    """
+    buys = F.broadcast(periods.where(F.col("rebalance") == MONTHLY).select(
+        F.col("period_start").alias("rebalance_date"), "period_end"))
+    counts = F.broadcast(candidates.groupBy("rebalance_date").agg(F.count("*").alias("n")))
+    fifths = [F.struct(F.lit(f).alias("factor"), (F.floor(
+        5 * F.round((1 - F.col(f"{f}_pctl")) * (F.col("n") - 1)) / F.col("n")) + 1).cast("int").alias("quintile")) for f in FACTORS]
+    held = candidates.where("kept_monthly AND ret_monthly IS NOT NULL").join(buys, "rebalance_date").join(
+        counts, "rebalance_date").select("rebalance_date", "ret_monthly", F.inline(F.array(*fifths)))
+    returns = held.groupBy("factor", "quintile", F.col("rebalance_date").alias("period_start")).agg(
+        F.avg("ret_monthly").alias("period_return")).withColumn("name", F.concat_ws(" ", "factor", "quintile"))
+    sizes = returns.groupBy("name", "factor", "quintile").agg(F.count("*").alias("periods"))
+    rows = sizes.join(performance_summary(returns), "name")
+    best, worst = (F.max(F.when(F.col("quintile") == q, F.col("avg_period_return"))).over(Window.partitionBy("factor"))
+                   for q in (1, 5))
+    return rows.select("factor", "quintile", "periods", *SUMMARY_COLUMNS[1:], (best - worst).alias("return_spread"))
+
+
+def overfitting(period_returns: DataFrame, periods: DataFrame, blocks: int = BLOCKS) -> DataFrame:
+    """How the best strategy of one half of the time span does in the other, for every choice of halves.
+
+    The holding periods of monthly strategies form ``blocks`` equal parts, and
+    each choice of half of them is one row. A missing period counts as return 0.
+    Each strategy is cut down to one growth factor per block before the choices
+    fan out; windows go over the strategies of one choice, a number that the grid fixes.
+    """
+    monthly = periods.where(F.col("rebalance") == MONTHLY).select("period_start", "period_end")
+    k = F.row_number().over(Window.orderBy("period_start")) - 1
+    dated = monthly.select("*", (F.floor(blocks * k / F.lit(monthly.count())) + 1).alias("block"))
+    growth = period_returns.join(F.broadcast(dated), ["period_start", "period_end"]).groupBy("name").agg(*[
+        F.coalesce(F.product(F.when(F.col("block") == b, 1 + F.col("period_return"))), F.lit(1.0)).alias(f"b{b}")
+        for b in range(1, blocks + 1)])
+
+    def gain(chosen):
+        out = F.lit(1.0)
+        for b in chosen:
+            out = out * F.col(f"b{b}")
+        return out - 1
+
+    every = range(1, blocks + 1)
+    halves = [F.struct(F.lit(",".join(map(str, half))).alias("train_blocks"), gain(half).alias("train_return"),
+                       gain(b for b in every if b not in half).alias("test_return"))
+              for half in combinations(every, blocks // 2)]
+    choice = Window.partitionBy("train_blocks")
+    train, test = (F.round(c, RANK_DIGITS).desc() for c in ("train_return", "test_return"))
+    ranked = growth.select("name", F.inline(F.array(*halves))).select(
+        "train_blocks", "name", "train_return", "test_return", F.row_number().over(choice.orderBy(train, "name")).alias("_best"),
+        F.rank().over(choice.orderBy(test)).cast("bigint").alias("test_rank"),
+        F.median("test_return").over(choice).alias("median_test_return"))
+    below = F.round("test_return", RANK_DIGITS) < F.round("median_test_return", RANK_DIGITS)
+    chosen = ranked.where("_best = 1").drop("_best").withColumn("below_median", below)
+    share = F.avg(F.col("below_median").cast("double")).over(Window.partitionBy(F.lit(0)))  # one row per choice
+    return chosen.withColumn("overfit_probability", share)

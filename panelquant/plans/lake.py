@@ -300,6 +300,11 @@ class ValueLake:
         return returns.portfolio_period_returns(self.threshold_ranked, "condition",
                                                 grid.THRESHOLD_SIZES, self.periods, self._threshold_name)
 
+    @cached_property
+    def market_returns(self) -> DataFrame:
+        """Value-weighted return of all stocks over each holding period."""
+        return self.stage(trading.market_returns(self.stock_returns, self.asof_prices, self.periods))
+
     @cached_property
     def score_period_returns(self) -> DataFrame:
         return returns.split_excluded(self.score_period_rows)
@@ -340,3 +345,11 @@ class ValueLake:
                     .filter(F.col("rank") <= F.col("portfolio_size")))
         return holdings.select("name", "rebalance_date", "stock_code", "per_t",
                                F.col("rank").cast("int").alias("rank"), "portfolio_size")
+
+
+class SmoothedLake(ValueLake):
+    """A lake whose ratios, growth and scores rest on three-year average profits."""
+
+    @cached_property
+    def preferred(self) -> DataFrame:
+        return self.stage(statements.smoothed_profits(statements.prefer_consolidated(self.fundamentals)))

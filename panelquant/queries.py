@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelquant.functions.dates import DEFAULT_YEARS
 from panelquant.functions.tables import literal_table
-from panelquant.operators import analysis, landing, quality, returns, trading
+from panelquant.operators import analysis, landing, quality, returns, statements, trading
 from panelquant.operators.grid import BASELINE_PRESET, FACTORS, preset_of
 from panelquant.operators.ratios import INDICATOR_COLUMNS
 from panelquant.plans.lake import ValueLake
@@ -122,6 +122,11 @@ def fundamentals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake(spark, data_dir).fundamentals
 
 
+def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key figure that a later filing changed, and the day the change became known."""
+    return statements.restatements(lake(spark, data_dir).statements)
+
+
 def prefer_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
     """One statement basis per stock and year, consolidated first."""
     return lake(spark, data_dir).preferred
@@ -366,6 +371,37 @@ def walk_forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.walk_forward(lk.score_period_returns, lk.years[1:])
 
 
+def strategy_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score and threshold strategy against the value-weighted market."""
+    lk = lake(spark, data_dir)
+    return trading.versus_market(lk.score_period_returns.unionByName(lk.threshold_period_returns), lk.market_returns)
+
+
+def factor_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a factor predicts returns by itself: its best to worst fifth of stocks."""
+    lk = lake(spark, data_dir)
+    return trading.quintile_returns(lk.priced_candidates, lk.periods)
+
+
+def overfitting_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely the best monthly score strategy is luck: chosen on half of the span, ranked on the other."""
+    lk = lake(spark, data_dir)
+    return trading.overfitting(lk.score_period_returns, lk.periods)
+
+
+def backtest_smoothed_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of every score strategy on three-year average profits, beside its return on reported ones."""
+    from panelquant.plans import refresh
+    from panelquant.plans.lake import SmoothedLake
+    from panelquant.session import new_work_path
+
+    out = new_work_path(spark, "smoothed-backtest")
+    refresh.backtest(SmoothedLake(spark, data_dir), out, "score")
+    smoothed = spark.read.parquet(f"{out}/backtest_score_all/summary")
+    reported = lake(spark, data_dir).score_summary.select("name", F.col("final_cum_return").alias("reported_cum_return"))
+    return smoothed.join(reported, "name", "left")
+
+
 # ---- analysis --------------------------------------------------------------
 
 def leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import calendar
 import datetime
+from itertools import combinations
 from math import prod
-from statistics import median
+from statistics import correlation, mean, median, stdev
 
 import pytest
 from pyspark.sql import functions as F
@@ -179,3 +180,71 @@ def test_best_strategy_case(lake):
             assert r["stock_return"] == pytest.approx(sell / buy - 1)
             assert [r["net_income_before"], r["net_income_krw"], r["net_income_after"]] == [
                 profit.get((r["stock_code"], r["year"] + n)) for n in (-1, 0, 1)]
+
+
+def test_strategies_against_the_market(lake):
+    prices, market = closes(), {}
+    for periods in PERIODS.values():
+        for start, end in periods:
+            facts = [f for f in (_stock(p, start, end) for p in prices.values()) if f[0] and f[1] and not f[2]]
+            market[start, end] = sum(sell - buy for buy, sell, _ in facts) / sum(buy for buy, _, _ in facts)
+    got = {(r["period_start"], r["period_end"]): r["market_return"] for r in lake.market_returns.collect()}
+    assert got == {k: pytest.approx(v) for k, v in market.items()}
+    both = lake.score_period_returns.unionByName(lake.threshold_period_returns)
+    returns = {}
+    for r in both.collect():
+        returns.setdefault(r["name"], []).append((r["period_return"], market[r["period_start"], r["period_end"]]))
+    rows = trading.versus_market(both, lake.market_returns).collect()
+    assert {r["name"] for r in rows} == set(returns)
+    for r in rows:
+        own, other = zip(*returns[r["name"]])
+        excess = [a - b for a, b in zip(own, other)]
+        assert (r["periods"], r["periods_above"]) == (len(own), sum(e > 5e-11 for e in excess))
+        assert r["market_cum_return"] == pytest.approx(prod(1 + m for m in other) - 1)
+        assert r["avg_excess_return"] == pytest.approx(mean(excess), abs=1e-9)
+        if len(own) > 2:
+            assert r["information_ratio"] == pytest.approx(mean(excess) / stdev(excess), abs=1e-6)
+            assert r["beta"] == pytest.approx(correlation(own, other) * stdev(own) / stdev(other), abs=1e-9)
+
+
+def test_fifths_of_every_factor(lake, scores):
+    rows = {(r["factor"], r["quintile"]): r for r in trading.quintile_returns(lake.priced_candidates, lake.periods).collect()}
+    assert set(rows) == {(f, q) for f in FACTORS for q in range(1, 6)}
+    prices = closes()
+    for i, factor in enumerate(FACTORS):
+        series = {q: [] for q in range(1, 6)}
+        for start, end in PERIODS["monthly"]:
+            order = sorted(scores[start], key=lambda c: -scores[start][c][i])
+            fifths = {q: [] for q in series}
+            for at, code in enumerate(order):
+                buy, sell, split = _stock(prices[code], start, end)
+                if not split:
+                    fifths[5 * at // len(order) + 1].append(sell / buy - 1)
+            for q, values in fifths.items():
+                series[q].append(mean(values))
+        for q, values in series.items():
+            row = rows[factor, q]
+            assert (row["periods"], row["avg_period_return"]) == (len(values), pytest.approx(mean(values)))
+            assert row["final_cum_return"] == pytest.approx(prod(1 + v for v in values) - 1)
+            assert row["return_spread"] == pytest.approx(mean(series[1]) - mean(series[5]))
+
+
+def test_luck_of_the_best_strategy(lake):
+    starts = [start for start, _ in PERIODS["monthly"]]
+    growth = {}
+    for r in lake.score_period_returns.where("name LIKE '%monthly%'").collect():
+        blocks = growth.setdefault(r["name"], [1.0] * 8)
+        blocks[8 * starts.index(r["period_start"]) // len(starts)] *= 1 + r["period_return"]
+    got = {r["train_blocks"]: r for r in trading.overfitting(lake.score_period_returns, lake.periods).collect()}
+    assert len(got) == 70
+    below = 0
+    for half in combinations(range(8), 4):
+        train = {n: round(prod(b[i] for i in half) - 1, 10) for n, b in growth.items()}
+        test = {n: prod(b[i] for i in range(8) if i not in half) - 1 for n, b in growth.items()}
+        best, middle = min(train, key=lambda n: (-train[n], n)), median(test.values())
+        row = got[",".join(str(i + 1) for i in half)]
+        assert (row["name"], row["test_return"], row["median_test_return"]) == (
+            best, pytest.approx(test[best]), pytest.approx(middle))
+        assert row["test_rank"] == 1 + sum(round(v, 10) > round(test[best], 10) for v in test.values())
+        below += row["below_median"]
+    assert all(r["overfit_probability"] == pytest.approx(below / 70) for r in got.values())

@@ -6,6 +6,9 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Whether a finished query's shuffle files are deleted at once instead of when the JVM collects garbage.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -70,8 +73,16 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     (for example candidates before they meet the strategy grid): a lost
     executor re-reads the stored table instead of recomputing the whole
     upstream chain, and the plans built on it start from a scan. Parquet is
-    columnar and compressed, so this is cheaper than a row checkpoint.
+    columnar and compressed, so this is cheaper than a row checkpoint. The
+    written table takes the place of the shuffles that led to it, so their files
+    are dropped with the write and don't pile up over a job's stages.
     """
-    path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.parquet(path)

@@ -5,21 +5,26 @@ vectors that lie next to each other in the order of random projections, and
 improve round by round: vectors that share a neighbour are compared with each
 other. Pairs above the threshold become links.
 
-A list full of links may miss more of them. Such a list is enlarged to its
-whole linked group without writing out the group's pairs: vectors within half
-the threshold angle of the group's centre are all linked to each other, which a
-count covers; only the others are compared, in blocks, with the group.
-
-Recall is audited against a brute-force search for a sample of vectors, which
-grows until enough of them have links to other vectors; copies don't count. While
-recall is too low, the lists grow and more rounds follow. Where links are too rare
-to audit, or long lists still miss some, all vectors are compared in blocks.
+A list full of links may miss more of them. A quarter of the vectors with full
+lists is searched again by itself, so that each list reaches four times as far,
+and so on until no list is full. The links of a whole group are then counted
+without writing out its pairs: vectors within half the threshold angle of the
+group's centre are all linked to each other, which a count covers; only the
+others are compared, in blocks, with the group.
+
+Recall is audited in two ways. Probes, copies of sampled vectors turned by an
+angle that still makes a link, take part in the search and must be found; they
+measure it even where the table has no links, and are left out of the result.
+The links of sampled vectors are also counted by brute force. While either
+audit falls short, further projections follow. Vectors of different lengths are
+searched apart.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count as numbers
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +34,12 @@ from pyspark.sql import functions as F
 from panelquant.llm.components import connected_components
 from panelquant.session import cut_lineage
 
-PROJECTIONS = 6
+PROJECTIONS = 12
 BLOCK = 128
-#: Vectors audited at first and at most, and how many of them must have links.
-AUDITED, MOST_AUDITED, LEAST_LINKED = 500, 8000, 100
+#: Vectors whose links are counted by brute force, and vectors copied as probes.
+AUDITED, PROBES = 1000, 500
+#: One of so many vectors with full lists is searched again.
+THINNING = 4
 EXACT_BLOCK = 1024
 _PAIRS = "node bigint, other bigint, cosine double"
 
@@ -53,13 +60,11 @@ def distinct_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFr
     usable = frame.where("vector is not null").where(
         F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0))
-    common = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    same = usable.where(F.size("vector") == (common["n"] if common else 0))
-    return cut_lineage(same.groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("weight"))
+    return cut_lineage(usable.groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("weight"))
                        .withColumn("node", F.monotonically_increasing_id()), "vectors")
 
 
-def _first_lists(nodes: DataFrame, count: int, dimensions: int, length: int) -> DataFrame:
+def _first_lists(nodes: DataFrame, count: int, dimensions: int, length: int, seed: tuple[int, int]) -> DataFrame:
     """Pairs of vectors that are close in the order of some random projection code.
 
     Twice the vectors need one more bit to fill blocks of the same size. Vectors at
@@ -68,7 +73,7 @@ def _first_lists(nodes: DataFrame, count: int, dimensions: int, length: int) ->
     """
     bits = max(16, math.ceil(math.log2(max(count, 1) / BLOCK)))
     projections = math.ceil(PROJECTIONS * max(1, count / 50_000) ** 0.22)
-    planes = np.random.default_rng(3).normal(size=(projections, bits, dimensions))
+    planes = np.random.default_rng(seed).normal(size=(projections, bits, dimensions))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = 1 << np.arange(bits - 1, -1, -1)
@@ -122,8 +127,9 @@ def _improve(lists: DataFrame, nodes: DataFrame, length: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            step = max(1, 10_000 // length)
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
                 others, worst = (part.column(c).flatten().to_numpy() for c in ("others", "worst"))
                 x = _unit(_rows(part.column("vectors").flatten()))
                 sizes = part.column("others").value_lengths().to_numpy()
@@ -208,68 +214,99 @@ def _series(values: np.ndarray):
     return pd.Series(values)
 
 
-def _true_links(nodes: DataFrame, count: int, threshold: float) -> DataFrame | None:
-    """``truth``, the number of other vectors linked to a ``node``, for sampled nodes that have any.
+def _true_links(nodes: DataFrame, sample: list, threshold: float) -> DataFrame:
+    """``truth``, the number of other vectors linked to a ``node``, for those of the sample that have any."""
+    queries = nodes.sparkSession.sparkContext.broadcast(
+        (np.array([r["node"] for r in sample]), _unit(np.array([r["vector"] for r in sample]))))
 
-    None if too few of the largest sample have links.
-    """
-    size = AUDITED
-    while True:
-        sample = nodes.orderBy(F.xxhash64("node")).limit(size).select("node", "vector").collect()
-        if len(sample) < LEAST_LINKED:
-            return None
-        queries = nodes.sparkSession.sparkContext.broadcast(
-            (np.array([r["node"] for r in sample]), _unit(np.array([r["vector"] for r in sample]))))
-
-        def compare(batches: Iterator[pa.RecordBatch], queries=queries) -> Iterator[pa.RecordBatch]:
-            names, x = queries.value
-            total = np.zeros(len(names), np.int64)
-            for batch in batches:
-                for start in range(0, batch.num_rows, EXACT_BLOCK):
-                    total += (x @ _unit(_rows(batch.slice(start, EXACT_BLOCK).column("vector"))).T >= threshold).sum(axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(total)], ["node", "truth"])
-
-        truth = cut_lineage(nodes.select("vector").mapInArrow(compare, "node bigint, truth bigint").groupBy("node").agg(
-            (F.sum("truth") - 1).alias("truth")).where("truth > 0"), "true-links")
-        if truth.count() >= LEAST_LINKED:
-            return truth
-        if size >= min(count, MOST_AUDITED):
-            return None
-        size *= 4
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, x = queries.value
+        total = np.zeros(len(names), np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, EXACT_BLOCK):
+                total += (x @ _unit(_rows(batch.slice(start, EXACT_BLOCK).column("vector"))).T >= threshold).sum(axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(total)], ["node", "truth"])
 
+    return cut_lineage(nodes.select("vector").mapInArrow(compare, "node bigint, truth bigint").groupBy("node").agg(
+        (F.sum("truth") - 1).alias("truth")).where("truth > 0"), "true-links")
 
-def _recall(truth: DataFrame, totals: DataFrame) -> float:
-    """Share of the true links to other vectors that were found, averaged over the audited vectors."""
-    return truth.join(totals, "node").agg(F.avg(F.least(F.lit(1.0), F.col("others") / F.col("truth")))).first()[0]
 
+def turned(x: np.ndarray, cosines: np.ndarray, seed: int = 5) -> np.ndarray:
+    """Unit vectors at the given cosines to the rows of ``x``, each turned in a random direction."""
+    x = _unit(x)
+    aside = np.random.default_rng(seed).normal(size=x.shape)
+    aside -= (aside * x).sum(axis=1, keepdims=True) * x
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    return cosines[:, None] * x + np.sqrt(1 - cosines ** 2)[:, None] * aside
 
-def _search_exactly(nodes: DataFrame, count: int, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Groups and link counts from comparing every block of vectors with every other."""
-    n_blocks = max(1, math.ceil(count / EXACT_BLOCK))
-    blocks = cut_lineage(nodes.groupBy(F.pmod(F.xxhash64("node"), F.lit(n_blocks)).alias("block")).agg(
-        F.collect_list(F.struct("node", "weight", "vector")).alias("a")).select("a"), "vector-blocks")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                a, b = (batch.column(c)[i].values for c in ("a", "b"))
-                linked = _unit(_rows(a.field("vector"))) @ _unit(_rows(b.field("vector"))).T >= threshold
-                # Each vector is linked to the smallest one that links within the two blocks reach.
-                nodes, left, right = (side.field("node").to_numpy().copy() for side in (a, a, b))
-                x, y = np.nonzero(linked)
-                before = None
-                while before is None or (left != before).any():
-                    before = left.copy()
-                    np.minimum.at(right, y, left[x])
-                    np.minimum.at(left, x, right[y])
-                links = linked @ b.field("weight").to_numpy()
-                some = links > 0
-                yield pa.RecordBatch.from_arrays([pa.array(c[some]) for c in (nodes, left, links)], ["node", "root", "links"])
-
-    pairs = blocks.repartition(n_blocks).crossJoin(blocks.withColumnRenamed("a", "b"))
-    found = cut_lineage(pairs.mapInArrow(compare, "node bigint, root bigint, links bigint"), "exact-links")
-    return (connected_components(found.select("node", "root")),
-            cut_lineage(found.groupBy("node").agg((F.sum("links") - 1).alias("links")), "link-counts"))
+def _plant(nodes: DataFrame, sample: list, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The vectors with probes among them, and which ``node`` is the probe of which ``other``.
+
+    Probes have negative names. Their cosines run from the threshold half-way to 1.
+    """
+    x = turned(np.array([r["vector"] for r in sample]), np.linspace(threshold + 1e-9, (1 + threshold) / 2, len(sample)))
+    names = [-1 - i for i in range(len(sample))]
+    spark = nodes.sparkSession
+    probes = spark.createDataFrame(list(zip(names, x.tolist())), "node bigint, vector array<double>")
+    origins = spark.createDataFrame(list(zip(names, [r["node"] for r in sample])), "node bigint, other bigint")
+    return cut_lineage(nodes.select("node", "vector").unionAll(probes), "searched-vectors"), origins
+
+
+def _recall(truth: DataFrame, totals: DataFrame) -> float:
+    """Share of the true links to other vectors that were found, averaged over the audited vectors; 1 without any."""
+    found = truth.join(totals, "node").agg(F.avg(F.least(F.lit(1.0), F.col("others") / F.col("truth")))).first()[0]
+    return 1.0 if found is None else found
+
+
+def _link_counts(nodes: DataFrame, links: DataFrame, groups: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
+    """``links`` (copies counted) and ``others`` (not counted) of every node; groups with full lists are counted whole."""
+    dense = full.join(groups, "node").select("component").distinct()
+    known = nodes.select("node", "weight", "vector").join(groups, "node")
+    counted = _count_in_groups(known.join(dense, "component", "left_semi"), threshold)
+    weights = nodes.select(F.col("node").alias("other"), F.col("weight").alias("w"))
+    listed = links.join(weights, "other").groupBy("node").agg(F.sum("w").alias("listed"), F.count("*").alias("n_listed"))
+    copies = F.col("weight") - 1
+    return cut_lineage(nodes.select("node", "weight").join(counted, "node", "left").join(listed, "node", "left").select(
+        "node", F.coalesce("links", F.col("listed") + copies, copies).alias("links"),
+        F.coalesce("others", "n_listed", F.lit(0)).alias("others")), "link-counts")
+
+
+def _search(nodes: DataFrame, count: int, dimensions: int, threshold: float, length: int, rounds: int,
+            least_recall: float) -> tuple[DataFrame, DataFrame]:
+    """Components and link counts of vectors of one length."""
+    sample = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "vector").collect()
+    searched, origins = _plant(nodes, sample[:PROBES], threshold)
+    truth = _true_links(nodes, sample, threshold)
+    lists = links = None
+    for attempt in numbers():
+        part, size = searched, count
+        for level in numbers():
+            found = _first_lists(part, size, dimensions, length, (attempt, level))
+            found = _shorten(found if level or lists is None else lists.unionAll(found), length)
+            for _ in range(rounds):
+                found = _improve(found, part, length)
+            near = found.where(F.col("cosine") >= threshold)
+            links = near.select("node", "other") if links is None else links.unionAll(near.select("node", "other"))
+            full = near.groupBy("node").count().where(F.col("count") >= length).select("node")
+            if not level:
+                lists, all_full = found, full
+            part = cut_lineage(part.join(full, "node", "left_semi").where(
+                F.pmod(F.xxhash64("node", F.lit(level)), F.lit(THINNING)) == 0), "full-lists")
+            size = part.count()
+            if not size:
+                break
+        links = cut_lineage(links.unionAll(links.select("other", "node")).distinct(), "vector-links")
+        # What a full list leaves out is found with its group.
+        probes = links.join(origins, ["node", "other"]).select("node").unionAll(all_full.where("node < 0")).distinct().count()
+        if probes < least_recall * min(PROBES, len(sample)):
+            continue
+        real = links.where("node >= 0 and other >= 0")
+        groups = connected_components(real)
+        totals = _link_counts(nodes, real, groups, all_full, threshold)
+        if _recall(truth, totals) >= least_recall:
+            return groups, totals
+        length *= 2
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9,
@@ -278,45 +315,22 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     Returns one row per input row: ``id``, ``n_links`` (other rows linked
     directly), ``component`` (smallest id that links reach, its own included).
-    Vectors that are null or zero, hold null or non-finite components or have
-    another length than most link with nothing. Copies of a vector link with
-    each other. An empty table gives an empty result.
+    Vectors that are null or zero or hold null or non-finite components link with
+    nothing, and vectors of different lengths don't link with each other. Copies
+    of a vector do. An empty table gives an empty result.
     """
     nodes = distinct_vectors(vectors, id_col, vector_col)
-    count = nodes.count()
-    truth = _true_links(nodes, count, threshold)
-    if truth is None:
-        groups, totals = _search_exactly(nodes, count, threshold)
-    else:
-        dimensions = nodes.select(F.size("vector").alias("n")).first()["n"]
-        lists = _shorten(_first_lists(nodes, count, dimensions, length), length)
-    while truth is not None:
-        for _ in range(rounds):
-            lists = _improve(lists, nodes, length)
-        near = lists.where(F.col("cosine") >= threshold)
-        links = cut_lineage(near.select("node", "other").unionAll(
-            near.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct(), "vector-links")
-        groups = connected_components(links)
-        full = near.groupBy("node").count().where(F.col("count") >= length).select("node")
-        dense = full.join(groups, "node").select("component").distinct()
-        known = nodes.select("node", "weight", "vector").join(groups, "node")
-        counted = _count_in_groups(known.join(dense, "component", "left_semi"), threshold)
-        weights = nodes.select(F.col("node").alias("other"), F.col("weight").alias("w"))
-        listed = links.join(weights, "other").groupBy("node").agg(F.sum("w").alias("listed"), F.count("*").alias("n_listed"))
-        copies = F.col("weight") - 1
-        totals = cut_lineage(nodes.select("node", "weight").join(counted, "node", "left").join(listed, "node", "left").select(
-            "node", F.coalesce("links", F.col("listed") + copies, copies).alias("links"),
-            F.coalesce("others", "n_listed", F.lit(0)).alias("others")), "link-counts")
-        if _recall(truth, totals) >= least_recall:
-            break
-        if length >= 8 * BLOCK:
-            groups, totals = _search_exactly(nodes, count, threshold)
-            break
-        length *= 2
-    placed = nodes.select("node", "vector", "first_id").join(groups, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    groups = totals = None
+    for size in nodes.groupBy(F.size("vector").alias("n")).count().where("count > 1").orderBy("n").collect():
+        same = nodes.where(F.size("vector") == size["n"])
+        more = _search(same, size["count"], size["n"], threshold, length, rounds, least_recall)
+        groups, totals = more if groups is None else (groups.unionAll(more[0]), totals.unionAll(more[1]))
+    placed = nodes.withColumns({"component": F.col("node"), "links": F.col("weight") - 1})
+    if groups is not None:
+        placed = nodes.join(groups, "node", "left").join(totals.select("node", "links"), "node", "left").withColumns({
+            "component": F.coalesce("component", "node"), "links": F.coalesce("links", F.col("weight") - 1)})
     first = placed.groupBy("component").agg(F.min("first_id").alias("first"))
-    found = placed.join(first, "component").join(totals, "node").select("vector", "links", "first")
+    found = placed.join(first, "component").select("vector", "links", "first")
     rows = vectors.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{vector_col}`").cast("array<double>").alias("vector"))
     return rows.join(found, "vector", "left").select(
         "id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("first", "id").alias("component"))

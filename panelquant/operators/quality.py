@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelquant.functions.dates import months_ago
@@ -160,6 +160,48 @@ def metric_diff_report(a: DataFrame, b: DataFrame, tolerance: float = 0.05) -> D
     return out.withColumn("agrees", F.col("mismatches") == 0)
 
 
+def second_source_audit(own: DataFrame, other: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per stock and year, whether another source's metrics agree and why they differ.
+
+    Another exchange rate moves both per-share figures by one factor; the price
+    of another day moves both price ratios by one factor and the dividend yield
+    by its inverse. Each factor is the middle one of three values, so a single
+    wrong ratio does not pass for it. ``missing`` lists metrics that only one source
+    has, ``unexplained`` those that still differ by more than ``tolerance``.
+    """
+    keys = ["stock_code", "year"]
+    both = own.select(*keys, F.struct(*METRICS).alias("a")).join(
+        other.select(*keys, F.struct(*METRICS).alias("b")), keys, "full_outer")
+
+    def middle(*values: Column) -> Column:
+        return F.array_sort(F.array(*[F.coalesce(v, F.lit(1.0)) for v in values]))[1]
+
+    def moved(metric: str) -> Column:
+        return F.try_divide(F.col(f"b.{metric}"), F.col(f"a.{metric}"))
+
+    rate, price = F.col("rate_factor"), F.col("price_factor")
+    both = both.withColumn("rate_factor", middle(moved("eps"), moved("bps"), F.lit(1.0)))
+    both = both.withColumn("price_factor", middle(moved("per") * rate, moved("pbr") * rate,
+                                                  F.try_divide(F.col("a.dividend_yield"), F.col("b.dividend_yield"))))
+    factors = {"eps": rate, "bps": rate, "per": F.try_divide(price, rate), "pbr": F.try_divide(price, rate),
+               "dividend_yield": F.try_divide(F.lit(1.0), price)}
+    missing, unexplained = [], []
+    for m in METRICS:
+        a, b = F.col(f"a.{m}"), F.col(f"b.{m}")
+        expected = a * factors.get(m, F.lit(1.0))
+        missing.append(F.when(a.isNull() != b.isNull(), m))
+        unexplained.append(F.when(F.abs(b - expected) > tolerance * F.abs(expected) + 0.05, m))
+    in_both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    status = (F.when(F.col("b").isNull(), "only_own").when(F.col("a").isNull(), "only_other")
+              .when((F.col("missing") != "") | (F.col("unexplained") != ""), "differs")
+              .when((F.abs(rate - 1) > tolerance) | (F.abs(price - 1) > tolerance), "explained").otherwise("agrees"))
+    return both.withColumns({
+        "missing": F.when(in_both, F.concat_ws(",", *missing)),
+        "unexplained": F.when(in_both, F.concat_ws(",", *unexplained))}).select(
+        *keys, status.alias("status"), F.when(in_both, rate).alias("rate_factor"),
+        F.when(in_both, price).alias("price_factor"), "missing", "unexplained")
+
+
 def currency_audit(statements: DataFrame) -> DataFrame:
     """Stock-years reported in more than one currency."""
     g = statements.groupBy("stock_code", "fs_div", "year").agg(

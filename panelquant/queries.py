@@ -19,6 +19,7 @@ from panelquant.operators import analysis, landing, quality, returns, statements
 from panelquant.operators.grid import BASELINE_PRESET, FACTORS, preset_of
 from panelquant.operators.ratios import INDICATOR_COLUMNS
 from panelquant.plans.lake import ValueLake
+from panelquant.sources.raw import table_path
 
 DEFAULT_REPLAY_STRATEGY = "w1093_monthly_n10"
 DEFAULT_REPLAY_DATE = "2022-06-30"
@@ -529,6 +530,12 @@ def metric_diff_report(spark: SparkSession, data_dir: str, year: int = DEFAULT_D
     return quality.metric_diff_report(ind, ind if other is None else other.filter(F.col("year") == year))
 
 
+def second_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicators of every year against the table ``external_indicators`` of an independent system."""
+    other = spark.read.parquet(table_path(data_dir, "external_indicators"))
+    return quality.second_source_audit(lake(spark, data_dir).indicators, other)
+
+
 def currency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock-years reported in more than one currency."""
     return quality.currency_audit(lake(spark, data_dir).statements)

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 RAW_TABLES = ["listing_raw", "corp_codes", "daily_quotes", "statement_lines", "dividend_lines",
-              "fx_quotes"]
+              "fx_quotes", "external_indicators"]
 
 
 def norm(v):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelquant.functions.dates import holding_periods, months_ago, rebalance_dates
 from panelquant.functions.parse import parse_amount, parse_double, parse_whole
 from panelquant.functions.tables import literal_table
-from panelquant.operators import grid, panel, screen
+from panelquant.operators import grid, panel, quality, screen
 from panelquant.operators.asof import asof_join
 from panelquant.operators.performance import performance_summary
 
@@ -210,3 +210,25 @@ def test_parse_double_keeps_all_digits(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     found = [r["v"] for r in rows.orderBy("i").select(parse_double("t").alias("v")).collect()]
     assert found == [1234.123456789, 0.00000004, None, None, None, None, None]
+
+
+def test_second_source_differences_are_explained(spark):
+    schema = "stock_code string, year bigint, " + ", ".join(f"{m} double" for m in quality.METRICS)
+    own = (100.0, 1000.0, 20.0, 2.0, 10.0, 50.0, 5.0, 3.0)
+    other = {
+        "same": own,
+        "rate": (110.0, 1100.0, 20 / 1.1, 2 / 1.1, 10.0, 50.0, 5.0, 3.0),
+        "price": (100.0, 1000.0, 24.0, 2.4, 10.0, 50.0, 5.0, 2.5),
+        "both": (110.0, 1100.0, 24 / 1.1, 2.4 / 1.1, 10.0, 50.0, 5.0, 2.5),
+        "wrong": (100.0, 1000.0, 200.0, 2.0, 10.0, 50.0, 5.0, 3.0),
+        "absent": (100.0, 1000.0, 20.0, 2.0, None, 50.0, 5.0, 3.0),
+        "new": own,
+    }
+    a = spark.createDataFrame([(c, 2022, *own) for c in [*other, "gone"] if c != "new"], schema)
+    b = spark.createDataFrame([(c, 2022, *v) for c, v in other.items()], schema)
+    found = {r.stock_code: r for r in quality.second_source_audit(a, b).collect()}
+    assert {c: r.status for c, r in found.items()} == {
+        "same": "agrees", "rate": "explained", "price": "explained", "both": "explained", "wrong": "differs",
+        "absent": "differs", "new": "only_other", "gone": "only_own"}
+    assert (round(found["both"].rate_factor, 6), round(found["both"].price_factor, 6)) == (1.1, 1.2)
+    assert (found["wrong"].unexplained, found["absent"].missing) == ("per", "roe")

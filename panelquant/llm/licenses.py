@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -31,6 +32,14 @@ NOTICES = {
     "mozilla public license": "mpl",
     "redistribution and use in source and binary forms": "bsd",
     "creative commons attribution": "cc-by",
+    "neither the name of the copyright holder nor the names of its contributors": "bsd-3-clause",
+    "permission to use copy modify and or distribute this software": "isc",
+    "this software is provided as is without any express or implied warranty": "zlib",
+    "eclipse public license": "epl",
+    "boost software license": "bsl",
+    "free and unencumbered software released into the public domain": "unlicense",
+    "cc0 1 0 universal": "cc0",
+    "spdx license identifier": "spdx",
     "dedicated to the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
 }
@@ -123,10 +132,12 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 words = split_words(text)
                 counts.append(len(words))
                 line = b" " + b" ".join(words) + b" "
-                found.append([{"label": label, "start": line.count(b" ", 0, start) - 1,
-                               "stop": line.count(b" ", 0, stop), "errors": errors,
+                places = notices_in(line, known)
+                spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32) if places else ()
+                found.append([{"label": label, "start": int(np.searchsorted(spaces, start)) - 1,
+                               "stop": int(np.searchsorted(spaces, stop)), "errors": errors,
                                "likeness": 1 - errors / length[label]}
-                              for label, start, stop, errors in notices_in(line, known)])
+                              for label, start, stop, errors in places])
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts, pa.int64()), pa.array(found, kind)],
                                              ["id", "n_words", "notices"])
 

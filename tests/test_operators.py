@@ -156,6 +156,34 @@ def test_preset_ranking_keeps_top_k_and_prunes_before_shuffle(spark):
     assert scores == sorted(scores, reverse=True)
 
 
+def test_preset_ranking_multiplies_only_leading_candidates(spark, monkeypatch):
+    monkeypatch.setattr(screen, "CUT_ROWS", 300)
+    days = [D(2021, 1, 31), D(2021, 2, 28)]
+    rows = []
+    for i in range(2000):  # stocks repeat, and scores tie
+        rnd = random.Random(i % 1500)
+        rows.append((f"S{i % 700:03d}", days[i % 2], *[rnd.random() for _ in range(7)]))
+    cols = ", ".join(f"{f}_pctl double" for f in grid.FACTORS)
+    pct = spark.createDataFrame(rows, f"stock_code string, rebalance_date date, {cols}").repartition(2)
+    presets = grid.weight_presets(spark).where("preset_idx % 100 = 7")
+    leading = screen._leading_candidates(pct, presets, 5, 4).selectExpr("sum(size(_presets))").first()[0]
+    assert leading <= 2 * 2 * 22 * 5 * 1.5  # tasks x dates x presets x size, and some ties
+    got = sorted((r.preset_idx, r.rebalance_date, r["rank"], r.stock_code, r.value_score)
+                 for r in screen.rank_by_presets(pct, presets, 5, 4).collect())
+    want = []
+    for p in presets.collect():
+        for day in days:
+            scored = []
+            for code, d, *values in rows:
+                if d == day:
+                    score = 0.0
+                    for f, v in zip(grid.FACTORS, values):
+                        score += v * p[f"weight_{f}"]
+                    scored.append((-score, code))
+            want += [(p.preset_idx, day, n, code, -s) for n, (s, code) in enumerate(sorted(scored)[:5], 1)]
+    assert got == sorted(want)
+
+
 def test_performance_summary_hand_computed(spark):
     rows = [("s", D(2021, 1, 31), 0.10), ("s", D(2021, 2, 28), -0.20), ("s", D(2021, 3, 31), 0.05),
             ("wipe", D(2021, 1, 31), 0.5), ("wipe", D(2021, 2, 28), -1.0),

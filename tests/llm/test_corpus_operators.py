@@ -339,3 +339,13 @@ def test_unit_model_is_normalised_and_learns():
     table = language_model.train(triples, np.array([50, 50]), steps=300)
     assert np.allclose((10.0 ** table).sum(axis=1), 1, atol=1e-3)
     assert table[1 * u + 2, 3] > table[1 * u + 2, 1]
+
+
+def test_unit_model_rests_on_all_counts():
+    rng = np.random.default_rng(3)
+    triples = np.unique(rng.integers(0, language_model.UNITS ** 3, 5000))
+    counts = rng.integers(1, 1000, len(triples))
+    table = language_model.train(triples, counts, steps=20)
+    # nothing is drawn, so neither the order of the triples nor one count given in two parts matters
+    parts = np.concatenate([counts[::-1] - 1, np.ones(len(counts), np.int64)])
+    assert np.allclose(table, language_model.train(np.concatenate([triples[::-1], triples]), parts, steps=20), atol=1e-4)

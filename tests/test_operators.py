@@ -184,6 +184,23 @@ def test_preset_ranking_multiplies_only_leading_candidates(spark, monkeypatch):
     assert got == sorted(want)
 
 
+def test_statement_lines_are_hashed_not_sorted(spark):
+    from panelquant.operators import landing, statements
+    from panelquant.sources.raw import RAW_SCHEMAS
+
+    def line(filing, amount, prior, currency="KRW"):
+        return (filing, "90", "000001", "2020", "CFS", "BS", "ifrs-full_Assets", "x", amount, prior, "-", currency)
+
+    raw = spark.createDataFrame([line("20210301000001", "-7", "1,000.5"), line("20210301000001", "7", "12 34", "USD"),
+                                 line("20210401000001", "900", "x")], RAW_SCHEMAS["statement_lines"])
+    years = statements.fundamentals_by_year(statements.statement_year_stack(landing.land_statements(raw)))
+    # sorting is left to the few rows per filing; its lines meet once, when they land
+    assert "HashAggregate(keys=[stock_code" in years._jdf.queryExecution().executedPlan().toString()
+    got = {r.year: (r.total_assets, r.currency, r.rcept_no) for r in years.collect()}
+    assert got == {2020: (7, "KRW", "20210301000001"), 2019: (1234, "KRW", "20210301000001"),
+                   2018: (0, "KRW", "20210301000001")}
+
+
 def test_performance_summary_hand_computed(spark):
     rows = [("s", D(2021, 1, 31), 0.10), ("s", D(2021, 2, 28), -0.20), ("s", D(2021, 3, 31), 0.05),
             ("wipe", D(2021, 1, 31), 0.5), ("wipe", D(2021, 2, 28), -1.0),

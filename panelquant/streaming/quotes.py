@@ -28,6 +28,10 @@ QUOTES = ("stock_code string, bas_dt date, close_price bigint, open_price bigint
           "listed_share_count bigint, market_cap bigint, fetched_at timestamp_ntz, year int")
 
 
+#: Batches that one run takes at most. Each rewrites the years it touches, so more of them would repeat more work.
+MOST_BATCHES = 4
+
+
 def _batches(spark: SparkSession, store_dir: str) -> DataFrame:
     return read_table(spark, f"{store_dir}/batches", T._parse_datatype_string(BATCHES))
 
@@ -84,7 +88,12 @@ def stored_prices(spark: SparkSession, store_dir: str, listed_codes: DataFrame)
 
 def run_quote_ingest(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
                      files_per_batch: int = 1) -> None:
-    """Process every delivery file that no earlier run with this checkpoint has stored, then return."""
+    """Process every delivery file that no earlier run with this checkpoint has stored, then return.
+
+    A batch takes ``files_per_batch`` files, or more where many wait, see ``MOST_BATCHES``.
+    """
+    files = len(spark.read.schema(RAW_SCHEMAS["daily_quotes"]).parquet(landing_dir).inputFiles())
+    files_per_batch = max(files_per_batch, -(-files // MOST_BATCHES))
     stream = (spark.readStream.schema(RAW_SCHEMAS["daily_quotes"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
 

@@ -79,3 +79,13 @@ def test_stream_resumes_where_it_stopped(spark, batches, tmp_path):
     quotes.run_quote_ingest(spark, files, store, checkpoint)
     assert quotes._batches(spark, store).where("replaced").count() == 3
     _same(spark, store, batches, ["A", "B"])
+
+
+def test_many_waiting_files_take_few_batches(spark, batches, tmp_path):
+    files, store, checkpoint = (str(tmp_path / n) for n in ("files", "store", "checkpoint"))
+    for _ in range(3):
+        for n in range(3):
+            batches[n].coalesce(1).write.mode("append").parquet(files)
+    quotes.run_quote_ingest(spark, files, store, checkpoint)
+    assert quotes._batches(spark, store).where("replaced").count() <= quotes.MOST_BATCHES
+    _same(spark, store, batches, ["A", "B"])

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelquant.plans.lake import ValueLake
 from panelquant.plans.stored import StoredLake, refresh
+from panelquant.sources import writers
 from panelquant.sources.raw import RAW_SCHEMAS, read_raw
 
 #: The column whose value says in which delivery a row comes.
@@ -48,6 +50,17 @@ def test_deliveries_in_any_order_equal_one_full_run(spark, odd_dir, tmp_path):
         _same(getattr(stored, name), getattr(full, name))
 
 
+def test_rows_of_a_new_table_are_staged_once(spark, tmp_path, monkeypatch):
+    staged, stage = [], writers.cut_lineage
+    monkeypatch.setattr(writers, "cut_lineage", lambda df, name: staged.append(name) or stage(df, name))
+    rows = spark.createDataFrame([(1, 2020), (1, 2020), (2, 2021), (3, None)], "id int, year int")
+    path = str(tmp_path / "table")
+    assert set(writers.merge_rows(rows, path, DataFrame.distinct, "year")) == {2020, 2021, None}
+    assert staged == ["delivery"]
+    assert writers.merge_rows(rows, path, DataFrame.distinct, "year") == []
+    assert spark.read.parquet(path).count() == 3
+
+
 def test_cleaning_a_year_reads_no_other_year(spark, tmp_path):
     from panelquant.operators import panel
 

@@ -24,14 +24,15 @@ from panelquant.operators.statements import FIELDS, FX_LOOKBACK_DAYS
 from panelquant.plans.lake import ValueLake
 
 
-def accounts_by_vintage(stack: DataFrame) -> DataFrame:
+def accounts_by_vintage(amounts: DataFrame) -> DataFrame:
     """Accounts of every company as known after each of its filing dates.
 
     Lines are first resolved within their filing, so only a few short rows per
-    filing meet the company's later filing dates. Columns as
-    ``fundamentals_by_year``, and ``vintage``, the filing date.
+    filing meet the company's later filing dates. ``amounts`` is the result of
+    ``statements.amounts_by_filing``. Columns as ``fundamentals_by_year``, and
+    ``vintage``, the filing date.
     """
-    filings = statements.fields_by_filing(stack).withColumn("filed", filing_date("rcept_no")).where("filed IS NOT NULL")
+    filings = statements.fields_by_filing(amounts).withColumn("filed", filing_date("rcept_no")).where("filed IS NOT NULL")
     vintages = filings.select("stock_code", F.col("filed").alias("vintage")).distinct()
     known = filings.join(vintages, "stock_code").where(F.col("filed") <= F.col("vintage"))
 
@@ -76,7 +77,7 @@ class KnownLake(ValueLake):
         ``stock_code`` is joined with the date, so the operators on yearly
         tables serve here too; ``latest`` is the latest reported year.
         """
-        vintages = self.stage(accounts_by_vintage(self.stack))
+        vintages = self.stage(accounts_by_vintage(self.amounts))
         events = vintages.select("stock_code", "vintage").distinct().withColumn("v", F.col("vintage"))
         requests = events.select("stock_code").distinct().crossJoin(F.broadcast(self.dates.select("rebalance_date")))
         in_force = asof_join(requests, events, ["stock_code"], "rebalance_date", "vintage", ["v"], strict=True)

@@ -6,10 +6,10 @@ import pytest
 
 from panelquant.operators import landing
 from panelquant.plans.lake import SmoothedLake, ValueLake
-from panelquant.queries import backtest_known_at_date
+from panelquant.queries import backtest_known_at_date, backtest_smoothed_earnings
 
 
-@pytest.mark.parametrize("query", [backtest_known_at_date])
+@pytest.mark.parametrize("query", [backtest_known_at_date, backtest_smoothed_earnings])
 def test_feeds_are_landed_once(spark, odd_dir, monkeypatch, query):
     landed = []
     for name in ("land_daily_prices", "land_statements"):

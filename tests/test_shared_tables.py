@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelquant.operators import landing
+from panelquant.operators import landing, statements
 from panelquant.plans.known import KnownLake
 from panelquant.plans.lake import SmoothedLake, ValueLake
 
@@ -33,3 +33,14 @@ def test_shared_tables_change_no_row(spark, market):
     for name in ("preferred", "asof_prices"):
         rows = sorted(map(str, getattr(shared, name).collect()))
         assert rows and rows == sorted(map(str, getattr(alone, name).collect()))
+
+
+def test_statement_lines_are_summed_up_before_they_are_shuffled(spark, market):
+    lake = ValueLake(spark, market)
+    plan = lake.amounts._jdf.queryExecution().executedPlan().toString()
+    first_sum = plan.rpartition("HashAggregate(")[2]  # a plan lists its first step last
+    assert "FileScan" in first_sum and "Exchange hashpartitioning" not in first_sum
+    lines = lake.raw.statement_lines
+    twice = statements.amounts_by_filing(statements.statement_year_stack(landing.land_statements(lines.unionAll(lines), True)))
+    once = statements.amounts_by_filing(lake.stack)
+    assert sorted(map(str, twice.collect())) == sorted(map(str, once.collect()))
